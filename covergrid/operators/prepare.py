@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +54,13 @@ def parse_tiles(tiles: DataFrame, wkt: str = "tile", key: str = "ogc_fid", stric
     Only text starting with exactly ``POLYGON(`` is parsed; other text leaves the
     polygon NULL and the row stays. Invalid text past the guard fails the job
     unless ``strict`` is off.
+
+    The result is persisted: it is reused by every per-tile figure, and the
+    cached relation stops the optimizer from inlining the parse into each
+    later predicate that reads the bounds.
     """
     df = tiles if "tile_id" in tiles.columns else tiles.withColumn("tile_id", F.col(key))
-    return G.with_polygon_columns(df, wkt, strict)
+    return G.with_polygon_columns(df, wkt, strict).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 POLYGON_COLUMNS = ["rings", "xmin", "ymin", "xmax", "ymax", "is_rect"]

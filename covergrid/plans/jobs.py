@@ -87,3 +87,87 @@ def tile_lte_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def tile_5g_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _round_distances(coverage(spark, folder).tile_summary("5G"))
+
+
+def speed_vs_lte_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw download speed against distance to the nearest raw-labelled LTE cell."""
+    cov = coverage(spark, folder)
+    dist = cov.nearest_named("LTE", column="radio")
+    out = cov.tiles.select("tile_id", "avg_d_kbps").join(dist, on="tile_id", how="left")
+    return _round_distances(out.select("tile_id", "meters_to_nearest_lte", "avg_d_kbps"))
+
+
+def coverage_etl_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The deployed analysis as one table: counts, speeds and LTE/5G distances per region tile."""
+    return _round_distances(coverage(spark, folder).run_table())
+
+
+def tiles_without_towers(spark: SparkSession, folder: str) -> DataFrame:
+    cov = coverage(spark, folder)
+    empty = cov.counts.where(F.col("towers_all") == 0).select("tile_id", "avg_download_kbps")
+    return _round_distances(empty.join(cov.nearest_named("LTE"), on="tile_id", how="left"))
+
+
+def tile_tower_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every region tile paired with each cell inside it or on its boundary."""
+    from covergrid.operators.spatial_join import spatial_join, with_unmatched
+
+    tiles = region_tiles(spark, folder)
+    cells = T.cell_towers(spark, folder).select("lon", "lat", "mcc", "mnc", "lac", "cellid", "radio")
+    pairs = spatial_join(tiles.select("tile_id", *prepare.POLYGON_COLUMNS), cells)
+    matched = pairs.select("tile_id", "lon", "lat", "mcc", "mnc", "lac", "cellid", "radio")
+    return with_unmatched(tiles.select("tile_id"), matched)
+
+
+def operator_tile_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched cells per tile and network operator (mcc, mnc), with LTE and 5G counts."""
+    from covergrid.operators.spatial_join import spatial_join
+
+    tiles = region_tiles(spark, folder)
+    cells = prepare.normalize_radio(T.cell_towers(spark, folder))
+    sites = (prepare.cell_points(cells).groupBy("lon", "lat", "mcc", "mnc")
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.count_if(F.col("radio_norm") == "LTE").alias("n_lte"),
+                  F.count_if(F.col("radio_norm") == "5G").alias("n_5g")))
+    pairs = spatial_join(tiles.select("tile_id", *prepare.POLYGON_COLUMNS), sites)
+    return pairs.groupBy("tile_id", "mcc", "mnc").agg(
+        F.sum("n").alias("towers"), F.sum("n_lte").alias("towers_lte"), F.sum("n_5g").alias("towers_5g"))
+
+
+def radio_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    return prepare.normalize_radio(T.cell_towers(spark, folder))
+
+
+def radio_normalize_article(spark: SparkSession, folder: str) -> DataFrame:
+    return prepare.normalize_radio(T.cell_towers(spark, folder), rules="substring")
+
+
+def radio_label_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per exact raw label with both classifiers' verdicts."""
+    from covergrid.functions import radio as R
+
+    counts = T.cell_towers(spark, folder).groupBy("radio").agg(F.count(F.lit(1)).alias("cells"))
+    return counts.select("radio", R.radio_class("radio").alias("radio_norm"),
+                         R.radio_class_substring("radio").alias("radio_article"), "cells")
+
+
+def technology_cells(spark: SparkSession, folder: str, tech: str | None = "LTE",
+                     column: str = "radio_norm") -> DataFrame:
+    return prepare.filter_radio(prepare.normalize_radio(T.cell_towers(spark, folder)), tech, column)
+
+
+def tower_points_build(spark: SparkSession, folder: str) -> DataFrame:
+    return prepare.with_point(T.cell_towers(spark, folder))
+
+
+def geometry_column_repair(spark: SparkSession, folder: str) -> DataFrame:
+    return prepare.ensure_geometry(T.cell_towers(spark, folder))
+
+
+def tile_polygon_parse(spark: SparkSession, folder: str) -> DataFrame:
+    tiles = prepare.parse_tiles(T.speed_tiles(spark, folder))
+    return tiles.select("ogc_fid", "rings", "xmin", "ymin", "xmax", "ymax")
+
+
+def region_tile_subset(spark: SparkSession, folder: str) -> DataFrame:
+    return region_tiles(spark, folder).select(*T.TILE_COLUMNS)
