@@ -137,4 +137,5 @@ class Coverage:
 
     def layer(self, metrics: DataFrame) -> DataFrame:
         """Polygon rings joined onto per-tile metrics (inner join on tile_id)."""
-        return self.tiles.select("rings", "tile_id").join(metrics, on="tile_id", how="inner")
+        joined = self.tiles.select("rings", "tile_id").join(metrics, on="tile_id", how="inner")
+        return joined.select("rings", *metrics.columns)

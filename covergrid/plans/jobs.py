@@ -171,3 +171,145 @@ def tile_polygon_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_tile_subset(spark: SparkSession, folder: str) -> DataFrame:
     return region_tiles(spark, folder).select(*T.TILE_COLUMNS)
+
+
+def _layer(cov: Coverage, name: str) -> DataFrame:
+    if name == "all":
+        return cov.layer(cov.towers_per_tile())
+    return cov.layer(cov.tile_summary("LTE" if name == "lte" else "5G"))
+
+
+def _layers(cov: Coverage) -> dict[str, DataFrame]:
+    return {name: _layer(cov, name) for name in ("all", "lte", "5g")}
+
+
+_LAYER_VALUE = {"all": "towers_all", "lte": "towers_lte", "5g": "towers_5g"}
+
+
+def tile_layer_all(spark: SparkSession, folder: str) -> DataFrame:
+    return _layer(coverage(spark, folder), "all")
+
+
+def tile_layer_lte(spark: SparkSession, folder: str) -> DataFrame:
+    return _round_distances(_layer(coverage(spark, folder), "lte"))
+
+
+def tile_layer_5g(spark: SparkSession, folder: str) -> DataFrame:
+    return _round_distances(_layer(coverage(spark, folder), "5g"))
+
+
+def tile_choropleth_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Choropleth class and colour of every tile of the three layers."""
+    from covergrid.operators.layers import classify_layer
+
+    cov = coverage(spark, folder)
+    # Layer rows are exactly the region tiles, so the classes need only the counts.
+    counts = cov.counts
+    parts = [classify_layer(counts, name, value) for name, value in _LAYER_VALUE.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def choropleth_class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from covergrid.operators.layers import class_counts
+
+    return class_counts(tile_choropleth_classes(spark, folder))
+
+
+def layer_qa_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature counts, NULL geometries and a three-row sample of each published layer."""
+    from covergrid.operators.layers import layer_report
+
+    layers = _layers(coverage(spark, folder))
+    return layer_report({name: (df, _LAYER_VALUE[name]) for name, df in layers.items()})
+
+
+def geojson_layer_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The Feature JSON of every tile of the three layers."""
+    from covergrid.sources.geojson import polygon_feature
+
+    parts = []
+    for name, df in _layers(coverage(spark, folder)).items():
+        df = _round_distances(df)
+        parts.append(df.select(F.lit(name).alias("layer"), "tile_id", polygon_feature(df).alias("feature")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def tower_point_layer_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell row as a point feature's coordinates and raw radio label."""
+    cells = T.cell_towers(spark, folder)
+    both = F.col("lon").isNotNull() & F.col("lat").isNotNull()
+    return cells.select(F.when(both, F.col("lon")).alias("lon"), F.when(both, F.col("lat")).alias("lat"), "radio")
+
+
+def geojson_features_read(spark: SparkSession, folder: str) -> DataFrame:
+    from covergrid.sources.geojson import features_from_bodies
+
+    return features_from_bodies(T.layer_files(spark, folder))
+
+
+def heat_points_extract(spark: SparkSession, folder: str, weight_by: str | None = "weight") -> DataFrame:
+    from covergrid.operators.layers import heat_points
+
+    return heat_points(geojson_features_read(spark, folder), weight_by)
+
+
+def heat_density_grid(spark: SparkSession, folder: str) -> DataFrame:
+    from covergrid.operators.layers import heat_cells
+
+    return heat_cells(heat_points_extract(spark, folder))
+
+
+def tower_heat_density(spark: SparkSession, folder: str) -> DataFrame:
+    from covergrid.operators.layers import heat_cells
+
+    return heat_cells(tower_point_layer_export(spark, folder), weight=None)
+
+
+def vector_tile_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The all-cells layer cut into zoom-12 vector tiles with clipped tile coordinates."""
+    from covergrid.operators.layers import vector_tile_boxes
+
+    cov = coverage(spark, folder)
+    layer = cov.tiles.select("tile_id", "xmin", "ymin", "xmax", "ymax").join(
+        cov.towers_per_tile().select("tile_id", "towers_all"), on="tile_id", how="inner")
+    return vector_tile_boxes(layer)
+
+
+def tile_wkt_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    from covergrid.operators.audit import wkt_rejects
+
+    return wkt_rejects(T.speed_tiles(spark, folder))
+
+
+def region_mcc_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from covergrid.operators.audit import mcc_audit
+
+    return mcc_audit(T.cell_towers(spark, folder), STUDY_REGION)
+
+
+def tower_sites(spark: SparkSession, folder: str) -> DataFrame:
+    from covergrid.operators.audit import sites
+
+    return sites(T.cell_towers(spark, folder))
+
+
+def dump_mcc_variants(spark: SparkSession, folder: str) -> DataFrame:
+    from covergrid.operators.audit import mcc_variants
+
+    return mcc_variants(T.cell_dump(spark, folder))
+
+
+def input_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    from covergrid.operators.audit import quality_report
+
+    return quality_report(T.cell_towers(spark, folder), T.speed_tiles(spark, folder), region_tiles(spark, folder))
+
+
+def country_tower_extract(spark: SparkSession, folder: str, mcc: str = "342") -> DataFrame:
+    """One country's rows of the global cell dump, every column unchanged as text."""
+    return prepare.filter_mcc(T.cell_dump(spark, folder), mcc)
+
+
+def country_tile_extract(spark: SparkSession, folder: str, name: str = "Coral Isles", iso: str = "XC") -> DataFrame:
+    """One country's speed tiles by the first country column present."""
+    return prepare.filter_country(T.speed_tiles(spark, folder), name, iso)
