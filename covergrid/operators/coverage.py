@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +100,8 @@ class Coverage:
 
     @cached_property
     def centroids(self) -> DataFrame:
-        return centroids(self.tiles)
+        """Persisted: every distance search and the joins back to tiles reuse them."""
+        return centroids(self.tiles).persist(StorageLevel.MEMORY_AND_DISK)
 
     def nearest(self, tech: str, column: str = "radio_norm", slack: float = 1.0) -> DataFrame:
         """``tile_id, meters`` to the nearest cell of one technology anywhere."""

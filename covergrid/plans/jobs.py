@@ -313,3 +313,44 @@ def country_tower_extract(spark: SparkSession, folder: str, mcc: str = "342") ->
 def country_tile_extract(spark: SparkSession, folder: str, name: str = "Coral Isles", iso: str = "XC") -> DataFrame:
     """One country's speed tiles by the first country column present."""
     return prepare.filter_country(T.speed_tiles(spark, folder), name, iso)
+
+
+def study_region(spark: SparkSession, folder: str, region_id: int) -> tuple[DataFrame, prepare.BBox]:
+    """One study region as a one-row table and as its rectangle parameter."""
+    region = T.study_regions(spark, folder).where(F.col("region_id") == F.lit(region_id))
+    row = region.select("xmin", "ymin", "xmax", "ymax").first()
+    if row is None:
+        raise KeyError(f"no study region {region_id}")
+    return region, prepare.BBox(row.xmin, row.ymin, row.xmax, row.ymax)
+
+
+def region_crawl_grid(spark: SparkSession, folder: str, region_id: int = 1, step: float = 0.01) -> DataFrame:
+    """0.01-degree crawl cells of a study region with the API's bbox labels."""
+    from covergrid.operators.grid import bbox_grid
+
+    region, _ = study_region(spark, folder, region_id)
+    grid = bbox_grid(region, step, step)
+    return grid.select("cell_id", "ix", "iy", "lon0", "lat0", "lon1", "lat1", "label")
+
+
+def crawl_page_plan(spark: SparkSession, folder: str, region_id: int = 1, step: float = 0.01,
+                    limit: int = 50) -> DataFrame:
+    """Pages of 50 rows to request per non-empty crawl cell, counted from the cell table."""
+    from covergrid.operators.grid import cell_pages
+
+    region, bbox = study_region(spark, folder, region_id)
+    return cell_pages(T.cell_towers(spark, folder), region, bbox, step, step, limit)
+
+
+def crawl_pages_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell rows of every good crawled page, duplicates kept."""
+    from covergrid.sources.pages import merge_pages
+
+    cells, _ = merge_pages(T.api_pages(spark, folder))
+    return cells
+
+
+def crawl_page_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from covergrid.sources.pages import audit_pages
+
+    return audit_pages(T.api_pages(spark, folder))
