@@ -354,3 +354,97 @@ def crawl_page_audit(spark: SparkSession, folder: str) -> DataFrame:
     from covergrid.sources.pages import audit_pages
 
     return audit_pages(T.api_pages(spark, folder))
+
+
+def multi_region_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The deployed analysis for every study region at once, one row per region and tile.
+
+    Per-tile figures don't depend on the region, so they are computed once for
+    the union of all regions' tiles and joined to the region membership.
+    """
+    from covergrid.operators.regions import tiles_in_regions
+
+    tiles = prepare.parse_tiles(T.speed_tiles(spark, folder))
+    member = tiles_in_regions(T.study_regions(spark, folder), tiles)
+    covered = tiles.join(member.select("tile_id").distinct(), on="tile_id", how="left_semi")
+    table = Coverage(T.cell_towers(spark, folder), covered).run_table()
+    out = member.join(table, on="tile_id", how="inner")
+    return _round_distances(out.select("region_id", *table.columns))
+
+
+def region_speed_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Tiles, mean speeds and tests per study region, by tile centroid."""
+    from covergrid.operators.coverage import centroids
+    from covergrid.operators.regions import points_in_regions
+
+    tiles = prepare.parse_tiles(T.speed_tiles(spark, folder)).where(F.col("rings").isNotNull())
+    pts = centroids(tiles).join(tiles.select("tile_id", "avg_d_kbps", "avg_u_kbps", "tests"), on="tile_id")
+    pts = pts.select(F.col("centroid_lon").alias("lon"), F.col("centroid_lat").alias("lat"),
+                     "avg_d_kbps", "avg_u_kbps", "tests")
+    regions = T.study_regions(spark, folder)
+    inside = points_in_regions(regions, pts)
+    agg = inside.groupBy("region_id").agg(
+        F.count(F.lit(1)).alias("tiles"), F.avg("avg_d_kbps").alias("mean_download_kbps"),
+        F.avg("avg_u_kbps").alias("mean_upload_kbps"), F.sum("tests").alias("tests"))
+    out = regions.select("region_id").join(agg, on="region_id", how="left")
+    return out.select("region_id", F.coalesce(F.col("tiles"), F.lit(0)).cast("bigint").alias("tiles"),
+                      F.col("mean_download_kbps").cast("double").alias("mean_download_kbps"),
+                      F.col("mean_upload_kbps").cast("double").alias("mean_upload_kbps"),
+                      F.coalesce(F.col("tests"), F.lit(0)).cast("bigint").alias("tests"))
+
+
+def approx_tower_sites_per_region(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Exact cell rows and estimated distinct locations (HyperLogLog++) per study region."""
+    from covergrid.operators.regions import points_in_regions
+
+    regions = T.study_regions(spark, folder)
+    cells = prepare.cell_points(T.cell_towers(spark, folder)).select("lon", "lat")
+    inside = points_in_regions(regions, cells)
+    agg = inside.groupBy("region_id").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.approx_count_distinct(F.struct("lon", "lat"), rsd).alias("sites"))
+    out = regions.select("region_id").join(agg, on="region_id", how="left")
+    return out.select("region_id", F.coalesce(F.col("cells"), F.lit(0)).cast("bigint").alias("cells"),
+                      F.coalesce(F.col("sites"), F.lit(0)).cast("bigint").alias("sites"))
+
+
+def speed_coverage_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation and slope of download speed on cell counts and nearest LTE distance."""
+    from covergrid.operators.stats import metric_correlations
+
+    table = coverage(spark, folder).run_table()
+    return metric_correlations(table, ["towers_all", "towers_lte", "towers_5g", "meters_to_nearest_lte"])
+
+
+def approx_speed_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate download-speed percentiles per choropleth class of the all-cells layer."""
+    from covergrid.operators.layers import classify_layer
+    from covergrid.operators.stats import group_percentiles
+
+    cov = coverage(spark, folder)
+    classes = classify_layer(cov.counts, "all", "towers_all").select("tile_id", "class")
+    values = classes.join(cov.tiles.select("tile_id", "avg_d_kbps"), on="tile_id")
+    return group_percentiles(values, "class", "avg_d_kbps")
+
+
+def approx_nearest_lte_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest LTE distance allowed to overshoot the exact one by at most 1%."""
+    cov = coverage(spark, folder)
+    return _round_distances(cov.nearest("LTE", slack=1.01).withColumnRenamed("meters", "meters_to_nearest_lte"))
+
+
+def download_speed_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted download speed per region tile from its coverage figures."""
+    from covergrid.operators.stats import speed_model
+
+    return speed_model(coverage(spark, folder).run_table())
+
+
+def coverage_gap_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected clusters of adjacent region tiles that hold no LTE cell."""
+    from covergrid.operators.clusters import tile_clusters
+
+    cov = coverage(spark, folder)
+    gaps = cov.tiles.join(cov.counts.where(F.col("towers_lte") == 0).select("tile_id"), on="tile_id",
+                          how="left_semi")
+    return tile_clusters(gaps)
