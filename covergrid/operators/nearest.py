@@ -75,9 +75,10 @@ def nearest_site_distance(
                      F.col("uz").alias("s_uz"))
 
     pending = cut_lineage(locs)
+    remaining = pending.count()
     done: list[DataFrame] = []
     h = G.chord_for_metres(start_m)
-    while True:
+    while remaining:
         final = h >= 2.0
         probe = (_cube(pending, h, "o_")
                  .withColumn("_n", F.explode(_neighbours()))
@@ -99,12 +100,17 @@ def nearest_site_distance(
             resolved = best.where(F.col("chord") <= h * (1.0 - _MARGIN))
         resolved = cut_lineage(resolved.select("o_lon", "o_lat", "meters"))
         done.append(resolved)
-        if final:
-            break
-        pending = cut_lineage(pending.join(resolved, on=["o_lon", "o_lat"], how="left_anti"))
-        if pending.isEmpty():
+        remaining -= resolved.count()
+        if final or not remaining:
             break
+        # Lazily derived from two checkpointed tables; materialised every few
+        # rounds so the plan stays short.
+        pending = pending.join(resolved, on=["o_lon", "o_lat"], how="left_anti")
+        if len(done) % 3 == 0:
+            pending = cut_lineage(pending)
         h = min(2.0, h * growth)
+    if not done:
+        return origins.sparkSession.createDataFrame([], "o_lon double, o_lat double, meters double")
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)

@@ -448,3 +448,20 @@ def coverage_gap_clusters(spark: SparkSession, folder: str) -> DataFrame:
     gaps = cov.tiles.join(cov.counts.where(F.col("towers_lte") == 0).select("tile_id"), on="tile_id",
                           how="left_semi")
     return tile_clusters(gaps)
+
+
+def tile_ingest_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the speed tiles into a fresh catalog table once; a second run leaves it unchanged."""
+    import uuid
+
+    from covergrid.session import scratch_path
+    from covergrid.sources.files import ingest_tiles_once
+
+    target = f"covergrid_ingest.speed_tiles_{uuid.uuid4().hex[:12]}"
+    root = scratch_path(spark, "ingest")
+    source = T.table_path(folder, "speed_tiles")
+    first = ingest_tiles_once(spark, source, target, root)
+    second = ingest_tiles_once(spark, source, target, root)
+    if (first, second) != ("loaded", "exists"):
+        raise RuntimeError(f"unexpected ingest outcome: {first}, {second}")
+    return spark.table(target)
