@@ -85,7 +85,7 @@ class Coverage:
     """
 
     def __init__(self, towers: DataFrame, tiles: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
-                 nearest_start_m: float = 2000.0):
+                 nearest_start_m: float | None = None):
         self.towers = prepare.normalize_radio(towers) if "radio_norm" not in towers.columns else towers
         self.tiles = tiles
         self.cell_deg = cell_deg

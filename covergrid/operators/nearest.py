@@ -8,7 +8,9 @@ scale, so the search runs in rounds over a 3-D grid:
    unit vectors; so are origin locations.
 2. In a round with cube side ``h`` (a chord length on the unit sphere) each
    candidate gets its cube and each pending origin probes its own cube and the
-   26 around it, through an ordinary equi-join on the cube key.
+   26 around it, through an ordinary equi-join on the cube key. Every origin
+   has its own ``h``, picked from the number of candidates around it, so dense
+   and sparse areas each start at a size that meets a few candidates.
 3. An origin is final when the best chord found is at most ``h``: any closer
    point would differ by less than ``h`` on every axis and so lie in one of the
    probed cubes. Other origins go on to the next round with a wider ``h``.
@@ -22,6 +24,7 @@ With ``slack > 1`` the search may stop at a point whose distance is at most
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -54,10 +57,51 @@ def _cube(df: DataFrame, h: float, prefix: str) -> DataFrame:
               .withColumn("_gz", F.floor(F.col(f"{prefix}uz") / h)))
 
 
+# Smallest cube side (as an arc length) and the side used to gauge density.
+_MIN_SIDE_M = 25.0
+_DENSITY_SIDE_M = 4000.0
+# Sites a first probe should expect to meet in its 27 cubes.
+_TARGET_SITES = 8.0
+
+
+def _level_sides() -> list[float]:
+    sides = [G.chord_for_metres(_MIN_SIDE_M)]
+    while sides[-1] < 2.0:
+        sides.append(min(2.0, sides[-1] * 2.0))
+    return sides
+
+
+def _start_levels(locs: DataFrame, pts: DataFrame, sides: list[float], start_m: float | None) -> DataFrame:
+    """Each origin's first cube level, from the number of sites around it.
+
+    Sites are counted per cube of ``_DENSITY_SIDE_M`` (a partial aggregation);
+    each origin sums the counts of its 27 neighbouring cubes and picks the cube
+    side at which about ``_TARGET_SITES`` sites fall in its first probe. Dense
+    areas start small, sparse ones start wide, so neither pays for the other.
+    """
+    if start_m is not None:
+        first = min(range(len(sides)), key=lambda i: abs(sides[i] - G.chord_for_metres(start_m)))
+        return locs.withColumn("_lvl", F.lit(first))
+    c0 = G.chord_for_metres(_DENSITY_SIDE_M)
+    counts = _cube(pts, c0, "s_").groupBy("_gx", "_gy", "_gz").agg(F.count(F.lit(1)).alias("_n"))
+    probe = (_cube(locs.select("o_lon", "o_lat", "o_ux", "o_uy", "o_uz"), c0, "o_")
+             .withColumn("_d", F.explode(_neighbours()))
+             .select("o_lon", "o_lat", (F.col("_gx") + F.col("_d.dx")).alias("_gx"),
+                     (F.col("_gy") + F.col("_d.dy")).alias("_gy"), (F.col("_gz") + F.col("_d.dz")).alias("_gz")))
+    around = probe.join(counts, on=["_gx", "_gy", "_gz"], how="inner").groupBy("o_lon", "o_lat").agg(
+        F.sum("_n").alias("_n"))
+    # Sites spread over about nine cubes of side c0 on the surface.
+    target = F.lit(3.0 * c0) * F.sqrt(F.lit(_TARGET_SITES) / F.col("_n"))
+    level = F.ceil(F.log2(F.greatest(target, F.lit(sides[0])) / F.lit(sides[0])))
+    wide = min(len(sides) - 1, max(i for i, v in enumerate(sides) if v <= 4.0 * c0) + 1)
+    chosen = F.when(F.col("_n").isNull(), F.lit(wide)).otherwise(F.least(level, F.lit(wide)))
+    return locs.join(around, on=["o_lon", "o_lat"], how="left").withColumn("_lvl", chosen.cast("int")).drop("_n")
+
+
 def nearest_site_distance(
     origins: DataFrame,
     sites: DataFrame,
-    start_m: float = 2000.0,
+    start_m: float | None = None,
     growth: float = 4.0,
     slack: float = 1.0,
 ) -> DataFrame:
@@ -65,8 +109,15 @@ def nearest_site_distance(
 
     ``origins`` has ``o_lon, o_lat`` and ``sites`` has ``s_lon, s_lat``; both
     must be non-NULL and ``sites`` must not be empty. Returns
-    ``o_lon, o_lat, meters``.
+    ``o_lon, o_lat, meters``. Each origin starts at its own cube level
+    (``_start_levels``) unless ``start_m`` fixes one for all, and moves
+    ``growth`` times wider each round it stays unresolved.
     """
+    sides = _level_sides()
+    top = len(sides) - 1
+    step = max(1, round(math.log2(growth)))
+    side_of = F.element_at(F.array(*[F.lit(v) for v in sides]), F.col("_lvl") + 1)
+
     locs = _with_unit(origins.select("o_lon", "o_lat").distinct(), "o_lon", "o_lat")
     locs = locs.select("o_lon", "o_lat", F.col("ux").alias("o_ux"), F.col("uy").alias("o_uy"),
                        F.col("uz").alias("o_uz"))
@@ -74,41 +125,42 @@ def nearest_site_distance(
     pts = pts.select("s_lon", "s_lat", F.col("ux").alias("s_ux"), F.col("uy").alias("s_uy"),
                      F.col("uz").alias("s_uz"))
 
-    pending = cut_lineage(locs)
+    pending = cut_lineage(_start_levels(locs, pts, sides, start_m))
     remaining = pending.count()
     done: list[DataFrame] = []
-    h = G.chord_for_metres(start_m)
     while remaining:
-        final = h >= 2.0
-        probe = (_cube(pending, h, "o_")
+        levels = sorted(r[0] for r in pending.select("_lvl").distinct().collect())
+        keyed = None
+        for lvl in levels:
+            part = _cube(pts, sides[lvl], "s_").withColumn("_lvl", F.lit(lvl))
+            keyed = part if keyed is None else keyed.unionByName(part)
+        side = side_of
+        probe = (pending.withColumn("_gx", F.floor(F.col("o_ux") / side))
+                 .withColumn("_gy", F.floor(F.col("o_uy") / side))
+                 .withColumn("_gz", F.floor(F.col("o_uz") / side))
                  .withColumn("_n", F.explode(_neighbours()))
                  .withColumn("_gx", F.col("_gx") + F.col("_n.dx"))
                  .withColumn("_gy", F.col("_gy") + F.col("_n.dy"))
                  .withColumn("_gz", F.col("_gz") + F.col("_n.dz"))
                  .drop("_n"))
-        pairs = probe.join(_cube(pts, h, "s_"), on=["_gx", "_gy", "_gz"], how="inner")
+        pairs = probe.join(keyed, on=["_lvl", "_gx", "_gy", "_gz"], how="inner")
         chord = F.sqrt(F.pow(F.col("o_ux") - F.col("s_ux"), 2) + F.pow(F.col("o_uy") - F.col("s_uy"), 2)
                        + F.pow(F.col("o_uz") - F.col("s_uz"), 2))
         metres = G.haversine_m(F.col("o_lon"), F.col("o_lat"), F.col("s_lon"), F.col("s_lat"))
-        best = pairs.groupBy("o_lon", "o_lat").agg(F.min(chord).alias("chord"), F.min(metres).alias("meters"))
-        if final:
-            resolved = best
-        elif slack > 1.0:
-            bound = slack * G.metres_for_chord(h * (1.0 - _MARGIN))
-            resolved = best.where((F.col("chord") <= h * (1.0 - _MARGIN)) | (F.col("meters") <= bound))
-        else:
-            resolved = best.where(F.col("chord") <= h * (1.0 - _MARGIN))
-        resolved = cut_lineage(resolved.select("o_lon", "o_lat", "meters"))
+        best = pairs.groupBy("o_lon", "o_lat", "_lvl").agg(F.min(chord).alias("chord"),
+                                                           F.min(metres).alias("meters"))
+        reach = side_of * (1.0 - _MARGIN)
+        ok = (F.col("_lvl") >= top) | (F.col("chord") <= reach)
+        if slack > 1.0:
+            bound = F.lit(2.0 * G.EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), reach / 2.0))
+            ok = ok | (F.col("meters") <= F.lit(slack) * bound)
+        resolved = cut_lineage(best.where(ok).select("o_lon", "o_lat", "meters"))
         done.append(resolved)
         remaining -= resolved.count()
-        if final or not remaining:
+        if not remaining:
             break
-        # Lazily derived from two checkpointed tables; materialised every few
-        # rounds so the plan stays short.
-        pending = pending.join(resolved, on=["o_lon", "o_lat"], how="left_anti")
-        if len(done) % 3 == 0:
-            pending = cut_lineage(pending)
-        h = min(2.0, h * growth)
+        pending = cut_lineage(pending.join(resolved, on=["o_lon", "o_lat"], how="left_anti")
+                              .withColumn("_lvl", F.least(F.col("_lvl") + step, F.lit(top))))
     if not done:
         return origins.sparkSession.createDataFrame([], "o_lon double, o_lat double, meters double")
     out = done[0]
@@ -124,7 +176,7 @@ def nearest_distance(
     origin_lon: str = "centroid_lon",
     origin_lat: str = "centroid_lat",
     out: str = "meters",
-    start_m: float = 2000.0,
+    start_m: float | None = None,
     growth: float = 4.0,
     slack: float = 1.0,
 ) -> DataFrame:
