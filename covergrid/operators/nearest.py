@@ -61,7 +61,7 @@ def _cube(df: DataFrame, h: float, prefix: str) -> DataFrame:
 _MIN_SIDE_M = 25.0
 _DENSITY_SIDE_M = 4000.0
 # Sites a first probe should expect to meet in its 27 cubes.
-_TARGET_SITES = 8.0
+_TARGET_SITES = 64.0
 
 
 def _level_sides() -> list[float]:
