@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from covergrid.functions import geometry as G
 from covergrid.operators import prepare
-from covergrid.operators.nearest import nearest_distance
+from covergrid.operators.nearest import nearest_distance_by_group
 from covergrid.operators.spatial_join import DEFAULT_CELL_DEG, spatial_join
 
 SPEED_TYPE = "decimal(12,2)"
@@ -103,15 +103,22 @@ class Coverage:
         """Persisted: every distance search and the joins back to tiles reuse them."""
         return centroids(self.tiles).persist(StorageLevel.MEMORY_AND_DISK)
 
+    def search_nearest(self, techs: list[str], column: str = "radio_norm", slack: float = 1.0) -> None:
+        """Run one shared distance search for several technologies at once."""
+        k = (column, slack)
+        todo = [t for t in techs if (t,) + k not in self._nearest]
+        if not todo:
+            return
+        found = nearest_distance_by_group(
+            self.centroids, self.towers, F.col(column), todo, key="tile_id", out="meters",
+            start_m=self.nearest_start_m, growth=4.0 if slack == 1.0 else 8.0, slack=slack)
+        for t in todo:
+            self._nearest[(t,) + k] = found.where(F.col("group") == t).drop("group")
+
     def nearest(self, tech: str, column: str = "radio_norm", slack: float = 1.0) -> DataFrame:
         """``tile_id, meters`` to the nearest cell of one technology anywhere."""
-        k = (tech, column, slack)
-        if k not in self._nearest:
-            cands = prepare.filter_radio(self.towers, tech, column)
-            self._nearest[k] = nearest_distance(
-                self.centroids, cands, key="tile_id", out="meters", start_m=self.nearest_start_m,
-                growth=4.0 if slack == 1.0 else 8.0, slack=slack)
-        return self._nearest[k]
+        self.search_nearest([tech], column, slack)
+        return self._nearest[(tech, column, slack)]
 
     def towers_per_tile(self) -> DataFrame:
         return self.counts.select("tile_id", "towers_all", "avg_download_kbps", "avg_upload_kbps")
@@ -130,6 +137,7 @@ class Coverage:
 
     def run_table(self) -> DataFrame:
         """The deployed analysis in one table: all counts, speeds and both distances."""
+        self.search_nearest(["LTE", "5G"])
         lte = self.nearest_named("LTE")
         fiveg = self.nearest_named("5G")
         return (self.counts.select("tile_id", "towers_all", "towers_lte", "towers_5g",

@@ -27,7 +27,7 @@ from __future__ import annotations
 import math
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covergrid.functions import geometry as G
@@ -83,19 +83,20 @@ def _start_levels(locs: DataFrame, pts: DataFrame, sides: list[float], start_m:
         first = min(range(len(sides)), key=lambda i: abs(sides[i] - G.chord_for_metres(start_m)))
         return locs.withColumn("_lvl", F.lit(first))
     c0 = G.chord_for_metres(_DENSITY_SIDE_M)
-    counts = _cube(pts, c0, "s_").groupBy("_gx", "_gy", "_gz").agg(F.count(F.lit(1)).alias("_n"))
-    probe = (_cube(locs.select("o_lon", "o_lat", "o_ux", "o_uy", "o_uz"), c0, "o_")
+    counts = _cube(pts, c0, "s_").groupBy("_grp", "_gx", "_gy", "_gz").agg(F.count(F.lit(1)).alias("_n"))
+    probe = (_cube(locs.select("_grp", "o_lon", "o_lat", "o_ux", "o_uy", "o_uz"), c0, "o_")
              .withColumn("_d", F.explode(_neighbours()))
-             .select("o_lon", "o_lat", (F.col("_gx") + F.col("_d.dx")).alias("_gx"),
+             .select("_grp", "o_lon", "o_lat", (F.col("_gx") + F.col("_d.dx")).alias("_gx"),
                      (F.col("_gy") + F.col("_d.dy")).alias("_gy"), (F.col("_gz") + F.col("_d.dz")).alias("_gz")))
-    around = probe.join(counts, on=["_gx", "_gy", "_gz"], how="inner").groupBy("o_lon", "o_lat").agg(
-        F.sum("_n").alias("_n"))
+    around = probe.join(counts, on=["_grp", "_gx", "_gy", "_gz"], how="inner").groupBy(
+        "_grp", "o_lon", "o_lat").agg(F.sum("_n").alias("_n"))
     # Sites spread over about nine cubes of side c0 on the surface.
     target = F.lit(3.0 * c0) * F.sqrt(F.lit(_TARGET_SITES) / F.col("_n"))
     level = F.ceil(F.log2(F.greatest(target, F.lit(sides[0])) / F.lit(sides[0])))
     wide = min(len(sides) - 1, max(i for i, v in enumerate(sides) if v <= 4.0 * c0) + 1)
     chosen = F.when(F.col("_n").isNull(), F.lit(wide)).otherwise(F.least(level, F.lit(wide)))
-    return locs.join(around, on=["o_lon", "o_lat"], how="left").withColumn("_lvl", chosen.cast("int")).drop("_n")
+    return locs.join(around, on=["_grp", "o_lon", "o_lat"], how="left").withColumn(
+        "_lvl", chosen.cast("int")).drop("_n")
 
 
 def nearest_site_distance(
@@ -105,11 +106,12 @@ def nearest_site_distance(
     growth: float = 4.0,
     slack: float = 1.0,
 ) -> DataFrame:
-    """Minimum distance in metres from each distinct origin location to a site.
+    """Minimum distance in metres from each distinct origin location to a site of its group.
 
-    ``origins`` has ``o_lon, o_lat`` and ``sites`` has ``s_lon, s_lat``; both
-    must be non-NULL and ``sites`` must not be empty. Returns
-    ``o_lon, o_lat, meters``. Each origin starts at its own cube level
+    ``origins`` has ``_grp, o_lon, o_lat`` and ``sites`` has ``_grp, s_lon,
+    s_lat``; coordinates must be non-NULL and every origin group must have
+    sites. Several groups (say, technologies) share one search and its rounds.
+    Returns ``_grp, o_lon, o_lat, meters``. Each origin starts at its own cube level
     (``_start_levels``) unless ``start_m`` fixes one for all, and moves
     ``growth`` times wider each round it stays unresolved.
     """
@@ -118,11 +120,11 @@ def nearest_site_distance(
     step = max(1, round(math.log2(growth)))
     side_of = F.element_at(F.array(*[F.lit(v) for v in sides]), F.col("_lvl") + 1)
 
-    locs = _with_unit(origins.select("o_lon", "o_lat").distinct(), "o_lon", "o_lat")
-    locs = locs.select("o_lon", "o_lat", F.col("ux").alias("o_ux"), F.col("uy").alias("o_uy"),
+    locs = _with_unit(origins.select("_grp", "o_lon", "o_lat").distinct(), "o_lon", "o_lat")
+    locs = locs.select("_grp", "o_lon", "o_lat", F.col("ux").alias("o_ux"), F.col("uy").alias("o_uy"),
                        F.col("uz").alias("o_uz"))
-    pts = _with_unit(sites.select("s_lon", "s_lat"), "s_lon", "s_lat")
-    pts = pts.select("s_lon", "s_lat", F.col("ux").alias("s_ux"), F.col("uy").alias("s_uy"),
+    pts = _with_unit(sites.select("_grp", "s_lon", "s_lat"), "s_lon", "s_lat")
+    pts = pts.select("_grp", "s_lon", "s_lat", F.col("ux").alias("s_ux"), F.col("uy").alias("s_uy"),
                      F.col("uz").alias("s_uz"))
 
     pending = cut_lineage(_start_levels(locs, pts, sides, start_m))
@@ -143,32 +145,82 @@ def nearest_site_distance(
                  .withColumn("_gy", F.col("_gy") + F.col("_n.dy"))
                  .withColumn("_gz", F.col("_gz") + F.col("_n.dz"))
                  .drop("_n"))
-        pairs = probe.join(keyed, on=["_lvl", "_gx", "_gy", "_gz"], how="inner")
+        pairs = probe.join(keyed, on=["_grp", "_lvl", "_gx", "_gy", "_gz"], how="inner")
         chord = F.sqrt(F.pow(F.col("o_ux") - F.col("s_ux"), 2) + F.pow(F.col("o_uy") - F.col("s_uy"), 2)
                        + F.pow(F.col("o_uz") - F.col("s_uz"), 2))
         metres = G.haversine_m(F.col("o_lon"), F.col("o_lat"), F.col("s_lon"), F.col("s_lat"))
-        best = pairs.groupBy("o_lon", "o_lat", "_lvl").agg(F.min(chord).alias("chord"),
+        best = pairs.groupBy("_grp", "o_lon", "o_lat", "_lvl").agg(F.min(chord).alias("chord"),
                                                            F.min(metres).alias("meters"))
         reach = side_of * (1.0 - _MARGIN)
         ok = (F.col("_lvl") >= top) | (F.col("chord") <= reach)
         if slack > 1.0:
             bound = F.lit(2.0 * G.EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), reach / 2.0))
             ok = ok | (F.col("meters") <= F.lit(slack) * bound)
-        resolved = cut_lineage(best.where(ok).select("o_lon", "o_lat", "meters"))
+        resolved = cut_lineage(best.where(ok).select("_grp", "o_lon", "o_lat", "meters"))
         done.append(resolved)
         remaining -= resolved.count()
         if not remaining:
             break
-        pending = cut_lineage(pending.join(resolved, on=["o_lon", "o_lat"], how="left_anti")
+        pending = cut_lineage(pending.join(resolved, on=["_grp", "o_lon", "o_lat"], how="left_anti")
                               .withColumn("_lvl", F.least(F.col("_lvl") + step, F.lit(top))))
     if not done:
-        return origins.sparkSession.createDataFrame([], "o_lon double, o_lat double, meters double")
+        return origins.sparkSession.createDataFrame([], "_grp string, o_lon double, o_lat double, meters double")
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)
     return out
 
 
+def nearest_distance_by_group(
+    origins: DataFrame,
+    candidates: DataFrame,
+    group: Column,
+    groups: list[str],
+    key: str = "tile_id",
+    origin_lon: str = "centroid_lon",
+    origin_lat: str = "centroid_lat",
+    out: str = "meters",
+    start_m: float | None = None,
+    growth: float = 4.0,
+    slack: float = 1.0,
+) -> DataFrame:
+    """``key, group, out``: distance from every origin to the nearest candidate of each group.
+
+    ``group`` names each candidate's group (for example its radio class); all
+    ``groups`` are searched together. Per group: no candidate row at all gives
+    no rows; candidates without any point give NULL for every origin, and so
+    does an origin without a location. Otherwise every origin gets the minimum
+    haversine distance in metres to a candidate point of that group.
+    """
+    spark = origins.sparkSession
+    tagged = candidates.select(group.alias("_grp"), "lon", "lat").where(F.col("_grp").isin(*groups))
+    present = {r["_grp"]: r["pts"] for r in tagged.groupBy("_grp").agg(
+        F.count_if(F.col("lon").isNotNull() & F.col("lat").isNotNull()).alias("pts")).collect()}
+    key_type = dict(origins.dtypes)[key]
+    empty = spark.createDataFrame([], f"{key} {key_type}, group string, {out} double")
+    searched = [g for g in groups if present.get(g)]
+    pointless = [g for g in groups if g in present and not present[g]]
+    parts = []
+    if pointless:
+        parts.append(origins.select(F.col(key), F.explode(F.array(*[F.lit(g) for g in pointless])).alias("group"),
+                                    F.lit(None).cast("double").alias(out)))
+    if searched:
+        sites = cut_lineage(tagged.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()
+                                         & F.col("_grp").isin(*searched))
+                            .select("_grp", F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat")).distinct())
+        grp = F.explode(F.array(*[F.lit(g) for g in searched])).alias("_grp")
+        located = origins.where(F.col(origin_lon).isNotNull() & F.col(origin_lat).isNotNull()).select(
+            grp, F.col(origin_lon).alias("o_lon"), F.col(origin_lat).alias("o_lat"))
+        best = nearest_site_distance(located, sites, start_m, growth, slack)
+        rows = origins.select(key, F.col(origin_lon).alias("o_lon"), F.col(origin_lat).alias("o_lat"), grp)
+        joined = rows.join(best, on=["_grp", "o_lon", "o_lat"], how="left")
+        parts.append(joined.select(key, F.col("_grp").alias("group"), F.col("meters").alias(out)))
+    out_df = empty
+    for part in parts:
+        out_df = out_df.unionByName(part)
+    return out_df
+
+
 def nearest_distance(
     origins: DataFrame,
     candidates: DataFrame,
@@ -186,18 +238,6 @@ def nearest_distance(
     NULL for every origin, and so does an origin without a location. Otherwise
     every origin row gets the minimum haversine distance in metres.
     """
-    spark = origins.sparkSession
-    schema = f"{key} {dict(origins.dtypes)[key]}, {out} double"
-    if candidates.isEmpty():
-        return spark.createDataFrame([], schema)
-    sites = (candidates.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-             .select(F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat")).distinct())
-    sites = cut_lineage(sites)
-    if sites.isEmpty():
-        return origins.select(F.col(key), F.lit(None).cast("double").alias(out))
-    located = origins.where(F.col(origin_lon).isNotNull() & F.col(origin_lat).isNotNull()).select(
-        F.col(origin_lon).alias("o_lon"), F.col(origin_lat).alias("o_lat"))
-    best = nearest_site_distance(located, sites, start_m, growth, slack)
-    joined = origins.select(key, F.col(origin_lon).alias("o_lon"), F.col(origin_lat).alias("o_lat")).join(
-        best, on=["o_lon", "o_lat"], how="left")
-    return joined.select(key, F.col("meters").alias(out))
+    res = nearest_distance_by_group(origins, candidates, F.lit("all"), ["all"], key, origin_lon, origin_lat,
+                                    out, start_m, growth, slack)
+    return res.drop("group")

@@ -48,7 +48,8 @@ def ensure_geometry(df: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFr
     return with_point(df, lon, lat)
 
 
-def parse_tiles(tiles: DataFrame, wkt: str = "tile", key: str = "ogc_fid", strict: bool = True) -> DataFrame:
+def parse_tiles(tiles: DataFrame, wkt: str = "tile", key: str = "ogc_fid", strict: bool = True,
+                columns: list[str] | None = None) -> DataFrame:
     """Tiles with ``tile_id`` plus parsed ``rings``, bounds and ``is_rect``.
 
     Only text starting with exactly ``POLYGON(`` is parsed; other text leaves the
@@ -57,9 +58,12 @@ def parse_tiles(tiles: DataFrame, wkt: str = "tile", key: str = "ogc_fid", stric
 
     The result is persisted: it is reused by every per-tile figure, and the
     cached relation stops the optimizer from inlining the parse into each
-    later predicate that reads the bounds.
+    later predicate that reads the bounds. ``columns`` limits the other
+    columns kept (and cached) to those a job needs.
     """
     df = tiles if "tile_id" in tiles.columns else tiles.withColumn("tile_id", F.col(key))
+    if columns is not None:
+        df = df.select("tile_id", wkt, *[c for c in columns if c not in ("tile_id", wkt)])
     return G.with_polygon_columns(df, wkt, strict).persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -24,13 +24,17 @@ def _round_distances(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def region_tiles(spark: SparkSession, folder: str, bbox=STUDY_REGION) -> DataFrame:
-    """Parsed tiles whose polygon touches the region."""
-    return prepare.subset_region(prepare.parse_tiles(T.speed_tiles(spark, folder)), bbox)
+# Tile columns the per-tile analysis reads besides the polygon.
+ANALYSIS_TILE_COLUMNS = ["avg_d_kbps", "avg_u_kbps"]
+
+
+def region_tiles(spark: SparkSession, folder: str, bbox=STUDY_REGION, columns: list[str] | None = None) -> DataFrame:
+    """Parsed tiles whose polygon touches the region (all columns unless ``columns`` is given)."""
+    return prepare.subset_region(prepare.parse_tiles(T.speed_tiles(spark, folder), columns=columns), bbox)
 
 
 def coverage(spark: SparkSession, folder: str, bbox=STUDY_REGION) -> Coverage:
-    return Coverage(T.cell_towers(spark, folder), region_tiles(spark, folder, bbox))
+    return Coverage(T.cell_towers(spark, folder), region_tiles(spark, folder, bbox, ANALYSIS_TILE_COLUMNS))
 
 
 def towers_per_tile(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +116,7 @@ def tile_tower_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every region tile paired with each cell inside it or on its boundary."""
     from covergrid.operators.spatial_join import spatial_join, with_unmatched
 
-    tiles = region_tiles(spark, folder)
+    tiles = region_tiles(spark, folder, columns=[])
     cells = T.cell_towers(spark, folder).select("lon", "lat", "mcc", "mnc", "lac", "cellid", "radio")
     pairs = spatial_join(tiles.select("tile_id", *prepare.POLYGON_COLUMNS), cells)
     matched = pairs.select("tile_id", "lon", "lat", "mcc", "mnc", "lac", "cellid", "radio")
@@ -123,7 +127,7 @@ def operator_tile_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Matched cells per tile and network operator (mcc, mnc), with LTE and 5G counts."""
     from covergrid.operators.spatial_join import spatial_join
 
-    tiles = region_tiles(spark, folder)
+    tiles = region_tiles(spark, folder, columns=[])
     cells = prepare.normalize_radio(T.cell_towers(spark, folder))
     sites = (prepare.cell_points(cells).groupBy("lon", "lat", "mcc", "mnc")
              .agg(F.count(F.lit(1)).alias("n"),
@@ -165,7 +169,7 @@ def geometry_column_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tile_polygon_parse(spark: SparkSession, folder: str) -> DataFrame:
-    tiles = prepare.parse_tiles(T.speed_tiles(spark, folder))
+    tiles = prepare.parse_tiles(T.speed_tiles(spark, folder), columns=["ogc_fid"])
     return tiles.select("ogc_fid", "rings", "xmin", "ymin", "xmax", "ymax")
 
 
@@ -180,6 +184,7 @@ def _layer(cov: Coverage, name: str) -> DataFrame:
 
 
 def _layers(cov: Coverage) -> dict[str, DataFrame]:
+    cov.search_nearest(["LTE", "5G"])
     return {name: _layer(cov, name) for name in ("all", "lte", "5g")}
 
 
@@ -302,7 +307,8 @@ def dump_mcc_variants(spark: SparkSession, folder: str) -> DataFrame:
 def input_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     from covergrid.operators.audit import quality_report
 
-    return quality_report(T.cell_towers(spark, folder), T.speed_tiles(spark, folder), region_tiles(spark, folder))
+    return quality_report(T.cell_towers(spark, folder), T.speed_tiles(spark, folder),
+                          region_tiles(spark, folder, columns=[]))
 
 
 def country_tower_extract(spark: SparkSession, folder: str, mcc: str = "342") -> DataFrame:
@@ -364,7 +370,7 @@ def multi_region_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """
     from covergrid.operators.regions import tiles_in_regions
 
-    tiles = prepare.parse_tiles(T.speed_tiles(spark, folder))
+    tiles = prepare.parse_tiles(T.speed_tiles(spark, folder), columns=ANALYSIS_TILE_COLUMNS)
     member = tiles_in_regions(T.study_regions(spark, folder), tiles)
     covered = tiles.join(member.select("tile_id").distinct(), on="tile_id", how="left_semi")
     table = Coverage(T.cell_towers(spark, folder), covered).run_table()
@@ -377,7 +383,8 @@ def region_speed_summary(spark: SparkSession, folder: str) -> DataFrame:
     from covergrid.operators.coverage import centroids
     from covergrid.operators.regions import points_in_regions
 
-    tiles = prepare.parse_tiles(T.speed_tiles(spark, folder)).where(F.col("rings").isNotNull())
+    tiles = prepare.parse_tiles(T.speed_tiles(spark, folder), columns=["avg_d_kbps", "avg_u_kbps", "tests"]).where(
+        F.col("rings").isNotNull())
     pts = centroids(tiles).join(tiles.select("tile_id", "avg_d_kbps", "avg_u_kbps", "tests"), on="tile_id")
     pts = pts.select(F.col("centroid_lon").alias("lon"), F.col("centroid_lat").alias("lat"),
                      "avg_d_kbps", "avg_u_kbps", "tests")

@@ -76,6 +76,7 @@ def run_pipeline(spark: SparkSession, towers_csv: str, tiles_path: str, bbox: pr
     cov = Coverage(spark.table(cells_table), region)
     counts = cov.counts.persist(StorageLevel.MEMORY_AND_DISK)
     cov.counts = counts
+    cov.search_nearest(["LTE", "5G"])
     outputs = {
         "towers_per_tile": cov.towers_per_tile(),
         "towers_per_tile_lte": cov.towers_per_tile_tech("LTE"),
