@@ -17,6 +17,9 @@ from covergrid.functions.choropleth import SCALES, choropleth_class, choropleth_
 # Text that reads as a decimal number, white space around it allowed.
 NUMBER_TEXT = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
+# Tolerance, in tile widths, for deciding that two edges coincide.
+_EDGE_TOLERANCE = 1e-9
+
 HEAT_ZOOM = 12
 HEAT_RADIUS_PX = 18
 TILE_PX = 256
@@ -98,10 +101,13 @@ def vector_tile_boxes(layer: DataFrame, zoom: int = 12, extent: int = 4096, buff
     hi = G.mercator_metres(F.col("xmax"), F.col("ymax"))
     df = layer.select("tile_id", value, lo["mx"].alias("mx0"), lo["my"].alias("my0"),
                       hi["mx"].alias("mx1"), hi["my"].alias("my1"))
-    df = (df.withColumn("x", F.explode(_span(F.floor((F.col("mx0") + half) / size),
-                                             F.ceil((F.col("mx1") + half) / size) - 1)))
-            .withColumn("y", F.explode(_span(F.floor((half - F.col("my1")) / size),
-                                             F.ceil((half - F.col("my0")) / size) - 1))))
+    # Edges that meet a tile edge land a hair off it after projection; the
+    # tolerance (in tile widths) keeps a mere touch from counting as overlap.
+    eps = F.lit(_EDGE_TOLERANCE)
+    df = (df.withColumn("x", F.explode(_span(F.floor((F.col("mx0") + half) / size + eps),
+                                             F.ceil((F.col("mx1") + half) / size - eps) - 1)))
+            .withColumn("y", F.explode(_span(F.floor((half - F.col("my1")) / size + eps),
+                                             F.ceil((half - F.col("my0")) / size - eps) - 1))))
     tminx = F.lit(-half) + F.col("x") * size
     tmaxy = F.lit(half) - F.col("y") * size
 

@@ -28,7 +28,7 @@ def norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, dict):
-        return tuple(norm(x) for x in v.values())
+        return tuple(sorted((str(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
