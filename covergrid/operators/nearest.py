@@ -194,8 +194,12 @@ def nearest_distance_by_group(
     """
     spark = origins.sparkSession
     tagged = candidates.select(group.alias("_grp"), "lon", "lat").where(F.col("_grp").isin(*groups))
-    present = {r["_grp"]: r["pts"] for r in tagged.groupBy("_grp").agg(
-        F.count_if(F.col("lon").isNotNull() & F.col("lat").isNotNull()).alias("pts")).collect()}
+    # One pass over the candidates: distinct locations per group, a NULL
+    # location kept as one row, so presence and sites come from the same table.
+    locations = cut_lineage(tagged.distinct())
+    has_point = F.col("lon").isNotNull() & F.col("lat").isNotNull()
+    present = {r["_grp"]: r["pts"] for r in locations.groupBy("_grp").agg(
+        F.count_if(has_point).alias("pts")).collect()}
     key_type = dict(origins.dtypes)[key]
     empty = spark.createDataFrame([], f"{key} {key_type}, group string, {out} double")
     searched = [g for g in groups if present.get(g)]
@@ -205,9 +209,8 @@ def nearest_distance_by_group(
         parts.append(origins.select(F.col(key), F.explode(F.array(*[F.lit(g) for g in pointless])).alias("group"),
                                     F.lit(None).cast("double").alias(out)))
     if searched:
-        sites = cut_lineage(tagged.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()
-                                         & F.col("_grp").isin(*searched))
-                            .select("_grp", F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat")).distinct())
+        sites = locations.where(has_point & F.col("_grp").isin(*searched)).select(
+            "_grp", F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat"))
         grp = F.explode(F.array(*[F.lit(g) for g in searched])).alias("_grp")
         located = origins.where(F.col(origin_lon).isNotNull() & F.col(origin_lat).isNotNull()).select(
             grp, F.col(origin_lon).alias("o_lon"), F.col(origin_lat).alias("o_lat"))
