@@ -27,6 +27,8 @@ def norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((str(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
