@@ -221,11 +221,17 @@ def choropleth_class_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_qa_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature counts, NULL geometries and a three-row sample of each published layer."""
+    """Feature counts, NULL geometries and a three-row sample of each published layer.
+
+    The report reads only each layer's rows, counts and speeds, so the layers
+    are built without their distance columns and no distance search runs.
+    """
     from covergrid.operators.layers import layer_report
 
-    layers = _layers(coverage(spark, folder))
-    return layer_report({name: (df, _LAYER_VALUE[name]) for name, df in layers.items()})
+    cov = coverage(spark, folder)
+    layers = {name: (cov.layer(cov.counts.select("tile_id", value, "avg_download_kbps", "avg_upload_kbps")), value)
+              for name, value in _LAYER_VALUE.items()}
+    return layer_report(layers)
 
 
 def geojson_layer_export(spark: SparkSession, folder: str) -> DataFrame:
