@@ -24,8 +24,7 @@ def _cells_across(lo: str, hi: str, step: float):
     return F.ceil(span / F.lit(step).cast(_DEC)).cast("long")
 
 
-def bbox_grid(regions: DataFrame, step_lon: float = 0.01, step_lat: float = 0.01,
-              rows_per_partition: int = 256) -> DataFrame:
+def bbox_grid(regions: DataFrame, step_lon: float = 0.01, step_lat: float = 0.01) -> DataFrame:
     """Crawl cells of each region: ``region_id, cell_id, ix, iy, lon0, lat0, lon1, lat1, label``.
 
     ``nx`` and ``ny`` are computed in exact decimal arithmetic; the label is

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covergrid.sources.tables import API_HEADER, TOWER_COLUMNS
+from covergrid.sources.tables import API_HEADER
 
 # Spark type of each field of a data line, in header order.
 FIELD_TYPES = [
@@ -101,5 +101,3 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     return joined.select("bbox", "offset", "fetched_at", "status", "data_rows",
                          (F.col("fetched_at") > F.col("_first")).alias("repeated"))
 
-
-CELL_COLUMNS = TOWER_COLUMNS

@@ -55,8 +55,8 @@ def test_approx_percentiles_rank_rule(spark, sf_small):
         for q, v in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             target = math.ceil(q * n)
-            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n or \
-                (min(ranks) <= target <= max(ranks))
+            assert ranks, f"{v} is not a value of class {row['class']}"
+            assert min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
 def test_approx_nearest_within_one_percent(spark, sf_small):

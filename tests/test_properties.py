@@ -6,7 +6,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from covergrid.functions import geometry as G
 from covergrid.operators import prepare
