@@ -147,7 +147,7 @@ def radio_normalize_article(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def radio_label_census(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per exact raw label with both classifiers' verdicts."""
+    """Rows per exact raw label with the class each classifier gives it."""
     from covergrid.functions import radio as R
 
     counts = T.cell_towers(spark, folder).groupBy("radio").agg(F.count(F.lit(1)).alias("cells"))
