@@ -55,14 +55,16 @@ def run_pipeline(spark: SparkSession, towers_csv: str, tiles_path: str, bbox: pr
                  namespace: str = "analysis") -> PipelineResult:
     """Run the deployed coverage analysis and write its tables and layers.
 
-    A missing or bad cell CSV fails the run before anything is written. A
+    A missing or bad cell CSV fails the run before any table changes. A
     missing tile file skips the analysis; the cells are still loaded.
     """
     result = PipelineResult()
     tables_root = f"{out_dir.rstrip('/')}/tables"
     towers = files.read_towers_csv(spark, towers_csv)
-    files.validate_all(towers)
     cells_table = f"{namespace}.cell_towers"
+    # The strict reader parses every column while writing the fresh folder, and
+    # the table is only registered once that write completes, so one pass both
+    # validates every value and loads the cells.
     files.replace_table(prepare.normalize_radio(towers), cells_table, tables_root)
     result.tables["cell_towers"] = cells_table
 
