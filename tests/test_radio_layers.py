@@ -105,3 +105,27 @@ def test_empty_and_null_feature_lists_give_no_rows(spark):
     rows = features_from_bodies(files).collect()
     assert [(r.file_name, r.feature_index, r.geometry_type) for r in rows] == [("c", 0, None)]
     assert rows[0].properties == {"w": "2.0", "s": "x", "n": None}
+
+
+def test_layer_folder_read_in_batch_and_as_a_stream(spark, tmp_path):
+    from covergrid.sources.geojson import read_geojson
+    from covergrid.streaming.feeds import layer_file_stream, read_layer_folder
+
+    # Two small layer files made up for the test; one has no features.
+    folder = tmp_path / "layers"
+    folder.mkdir()
+    (folder / "a.geojson").write_text(
+        '{"type": "FeatureCollection", "name": "x", "features": ['
+        '{"type": "Feature", "properties": {"radio": "LTE", "weight": "2"}, '
+        '"geometry": {"type": "Point", "coordinates": [-59.6, 13.1]}}, '
+        '{"type": "Feature", "properties": {"zone": "z"}, '
+        '"geometry": {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}}]}')
+    (folder / "b.geojson").write_text('{"type": "FeatureCollection", "features": []}')
+    batch = sorted((r.feature_index, r.geometry_type, r.lon, r.vertices)
+                   for r in read_geojson(spark, str(folder)).collect())
+    assert batch == [(0, "Point", -59.6, None), (1, "Polygon", None, 4)]
+    out, checkpoint = str(tmp_path / "features"), str(tmp_path / "checkpoint")
+    layer_file_stream(read_layer_folder(spark, str(folder)), out, checkpoint).awaitTermination()
+    layer_file_stream(read_layer_folder(spark, str(folder)), out, checkpoint).awaitTermination()
+    streamed = sorted((r.feature_index, r.geometry_type) for r in spark.read.parquet(out).collect())
+    assert streamed == [(0, "Point"), (1, "Polygon")]
