@@ -3,9 +3,7 @@
 Adjacent pairs are found with a grid self-join on tile bounds (each pair is
 kept in exactly one grid cell). Repeated geometries are first collapsed into
 one node, so a geometry repeated many times never produces all pairs of its
-copies. Components are then found with the alternating large-star /
-small-star algorithm (Kiveris et al., SoCC 2014), which needs a logarithmic
-number of rounds however long a chain of tiles is; each round is checkpointed.
+copies. The clusters are the connected components of those pairs.
 """
 
 from __future__ import annotations
@@ -13,44 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covergrid.operators.components import connected_components
 from covergrid.operators.spatial_join import DEFAULT_CELL_DEG, _level_sizes
 from covergrid.session import cut_lineage
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    sym = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = sym.join(low, on="u").where(F.col("v") > F.col("u"))
-    return out.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    low = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = oriented.join(low, on="u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    out = spokes.unionByName(low.select("u", F.col("m").alias("v")))
-    return out.where(F.col("u") != F.col("v")).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``node, component`` for every node that appears in ``edges`` (``u, v``).
-
-    The component id is the smallest node id in the component.
-    """
-    current = cut_lineage(edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-                          .where(F.col("u") != F.col("v")).distinct())
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        same = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
-        current = nxt
-        if same:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sym = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component")).withColumnRenamed("u", "node")
-
-
 def _rect_adjacent(a: str, b: str) -> Column:
     ox = F.least(F.col(f"{a}xmax"), F.col(f"{b}xmax")) - F.greatest(F.col(f"{a}xmin"), F.col(f"{b}xmin"))
     oy = F.least(F.col(f"{a}ymax"), F.col(f"{b}ymax")) - F.greatest(F.col(f"{a}ymin"), F.col(f"{b}ymin"))
