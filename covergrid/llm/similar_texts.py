@@ -9,6 +9,10 @@ shingles, and so a linked pair agrees in at least one cell. Each cell's parity b
 possible shingle, are kept as the exclusive or of 64-bit codes. A few more cells than
 d + 1 make up for empty ones, which say nothing and are left out.
 
+Differing shingles often share a cell, so that a linked pair agrees in a third of its cells and more.
+Large sets therefore leave out cells of one or two shingles as well, in which texts agree that merely quote
+the same passage; the chance that this hides a link is below one in a billion.
+
 Texts that agree in a cell are only candidates. Connected candidates are brought
 together once, and there real shingle sets decide every link. Three things keep large
 groups in hand. Equal shingle sets are one node from the start; within a batch each cell
@@ -70,8 +74,9 @@ def cell_values(shingles: np.ndarray, percent: int) -> np.ndarray:
         order = np.argsort(cell)
         starts = np.flatnonzero(np.diff(cell[order], prepend=np.uint64(cells)))
         parity = np.bitwise_xor.reduceat(codes[order], starts)
-        where = cell[order][starts]
-        if len(where) <= differing:  # a linked set may differ in all of them, and agree in an empty cell only
+        full = np.diff(starts, append=n) >= (1 if cells < 64 else 2 if cells < 128 else 3)
+        where, parity = cell[order][starts][full], parity[full]
+        if cells < 64 and len(where) <= differing:  # a linked set may differ in all of them, and agree in an empty cell only
             blank = np.setdiff1d(np.arange(cells, dtype=np.uint64), where)
             where, parity = np.append(where, blank), np.append(parity, np.zeros(len(blank), np.uint64))
         values.append(mix(parity + mix(where + np.uint64((low + 2) << 32))))
