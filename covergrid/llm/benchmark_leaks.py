@@ -18,8 +18,10 @@ from dataclasses import dataclass, field
 
 import ahocorasick
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Characters of benchmark items that the executors get at once.
 LIST_CHARS = 5_000_000
@@ -118,7 +120,9 @@ class LeakFinder:
 
     def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """``item_id, start, end, edits`` of each occurrence in a text; overlapping ones of an item count once."""
-        text = lowered(text)
+        text = lowered(text) if self.items else ""
+        if not text:
+            return []
         found: dict[int, list[tuple[int, int, int]]] = {}
         for last, (length, parts) in self.automaton.iter(text):
             for part in parts:
@@ -150,6 +154,16 @@ def _lists(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[int, str
     yield rows
 
 
+def _search(shared: Broadcast, hit: T.ArrayType):
+    @F.pandas_udf(hit)
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        finder = LeakFinder(*shared.value)
+        for texts in batches:
+            yield pd.Series([[dict(zip(hit.elementType.names, h)) for h in finder.find(text)] for text in texts], dtype=object)
+
+    return search
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1, min_chars: int = 30) -> DataFrame:
     """``doc_id, item_id, start, end, edits`` for each benchmark item found in a text of ``docs``.
 
@@ -158,19 +172,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0
     than ``min_chars``, without a text or without an id are too weak as evidence and are left out. Missing and empty texts have no
     matches, repeated rows are each reported, and other columns are ignored.
     """
+    hit = T.ArrayType(T.StructType([
+        T.StructField("item_id", benchmark.schema["item_id"].dataType), T.StructField("start", T.LongType()),
+        T.StructField("end", T.LongType()), T.StructField("edits", T.IntegerType())]))
     found = None
     for items in _lists(benchmark, min_chars):
-        shared = docs.sparkSession.sparkContext.broadcast((items, edit_share))
-
-        def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            finder = LeakFinder(*shared.value)
-            for batch in batches:
-                hits = [(i, *hit) for i, text in zip(batch["doc_id"], batch["text"]) for hit in finder.find(text)]
-                yield pd.DataFrame(hits, columns=["doc_id", "item_id", "start", "end", "edits"])
-
-        part = docs.select("doc_id", "text").mapInPandas(
-            search, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-                    f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, start long, end long, edits int")
+        search = _search(docs.sparkSession.sparkContext.broadcast((items, edit_share)), hit)
+        part = docs.select("doc_id", F.inline(search("text")))
         found = part if found is None else found.unionByName(part)
     return found
 

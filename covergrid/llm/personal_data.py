@@ -12,13 +12,13 @@ Texts are read once and never move; everything after works on the spans.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from covergrid.session import cut_lineage
 
@@ -102,16 +102,20 @@ def span_features(text: str, kind: int, start: int, stop: int) -> list[float]:
         before[-1:].isalnum(), after.isalnum(), sum(c.isdigit() for c in before))]
 
 
-def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            text = text or ""
-            strict = strict_spans(text)
-            more = [s for s in proposed_spans(text) if not any(a < s[2] and s[1] < b for _, a, b in strict)]
-            rows.append((doc_id, strict, [{"strict": k < len(strict), "span": s, "features": span_features(text, *s)}
-                                          for k, s in enumerate([*strict, *more])]))
-        yield pd.DataFrame(rows, columns=["doc_id", "known", "candidates"])
+_SPAN = T.StructType([T.StructField(name, T.IntegerType()) for name in ("kind", "start", "stop")])
+
+
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("strict", T.BooleanType()), T.StructField("span", _SPAN),
+                                        T.StructField("features", T.ArrayType(T.DoubleType()))])))
+def _candidates(texts: pd.Series) -> pd.Series:
+    found = []
+    for text in texts:
+        text = text or ""
+        strict = strict_spans(text)
+        more = [s for s in proposed_spans(text) if not any(a < s[2] and s[1] < b for _, a, b in strict)]
+        found.append([{"strict": k < len(strict), "span": dict(zip(_SPAN.names, s)), "features": span_features(text, *s)}
+                      for k, s in enumerate([*strict, *more])])
+    return pd.Series(found, dtype=object)
 
 
 def _thresholds(scored: list) -> list[float]:
@@ -154,13 +158,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     selected proposals; of those that overlap, the best scored stays. Missing and empty texts have no spans, repeated rows are each reported, and
     other columns are ignored. Without strict matches or without other proposals, nothing is added.
     """
-    span = "struct<kind:int,start:int,stop:int>"
-    scanned = docs.select("doc_id", "text").mapInPandas(
-        _scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, known array<{span}>, "
-               f"candidates array<struct<strict:boolean,span:{span},features:array<double>>>")
-    scanned = cut_lineage(scanned.withColumn("row", F.monotonically_increasing_id()))
+    scanned = cut_lineage(docs.select("doc_id", _candidates("text").alias("candidates"), F.monotonically_increasing_id().alias("row")))
+    strict = F.filter("candidates", lambda c: c["strict"])
+    scanned = scanned.withColumn("known", F.transform(strict, lambda c: c["span"]))
     selected = _select(scanned.select("row", F.explode("candidates").alias("c")).select("row", "c.*"))
-    empty = F.array().cast(f"array<{span}>")
+    empty = F.array().cast(T.ArrayType(_SPAN))
     if selected is None:
         return scanned.select("doc_id", "known", empty.alias("added"))
     chosen = selected.groupBy("row").agg(F.collect_list(F.struct("score", "span")).alias("all"))
