@@ -31,10 +31,10 @@ MERCATOR_MAX_LAT = 85.0511287798
 WKT_GUARD = "POLYGON("
 
 _NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
-_PT = rf"{_NUM}\s+{_NUM}"
-_RING = rf"\(\s*{_PT}(?:\s*,\s*{_PT})*\s*\)"
-# A complete two-dimensional WKT polygon after the literal guard.
-WKT_POLYGON_PATTERN = rf"^POLYGON\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)\s*$"
+# One vertex between the commas of a ring.
+_VERTEX = rf"^\s*{_NUM}\s+{_NUM}\s*\z"
+# The rings of a polygon, without the first and last parenthesis.
+_RINGS = r"(?s)^POLYGON\(\s*\((.*)\)\s*\)\s*\z"
 
 
 def _c(c: str | Column) -> Column:
@@ -56,21 +56,22 @@ def parse_wkt_polygon(wkt: str | Column, strict: bool = True) -> Column:
     """Rings of a WKT polygon guarded by the literal ``POLYGON(`` prefix.
 
     Text failing the guard gives NULL. Text passing it must be a valid polygon:
-    with ``strict`` the job fails on anything else, otherwise it gives NULL.
+    every ring is closed and has at least four points. With ``strict`` the job
+    fails on anything else, otherwise it gives NULL.
     Every number is cast with Spark's string-to-double cast, which returns the
     double nearest the decimal text.
     """
     wkt = _c(wkt)
-    body = F.regexp_extract(wkt, r"^POLYGON\((.*)\)\s*$", 1)
-    ring_texts = F.split(F.trim(body), r"\)\s*,\s*\(")
+    ring_texts = F.split(F.regexp_extract(wkt, _RINGS, 1), r"\)\s*,\s*\(")
     rings = F.transform(
         ring_texts,
         lambda r: F.transform(
-            F.split(F.trim(F.regexp_replace(r, r"[()]", "")), r"\s*,\s*"),
-            lambda p: F.transform(F.split(F.trim(p), r"\s+"), lambda v: v.cast("double")),
+            F.split(r, ","),
+            lambda p: F.transform(F.split(F.regexp_replace(p, r"^\s+|\s+\z", ""), r"\s+"), lambda v: v.try_cast("double")),
         ),
     )
-    valid = wkt.rlike(WKT_POLYGON_PATTERN)
+    valid = F.forall(ring_texts, lambda r: F.forall(F.split(r, ","), lambda p: p.rlike(_VERTEX))) & F.forall(
+        rings, lambda r: (F.size(r) >= 4) & (F.get(r, F.lit(0)) == F.element_at(r, -1)))
     invalid = F.raise_error(F.concat(F.lit("invalid WKT polygon: "), F.substring(wkt, 1, 120)))
     guarded = passes_wkt_guard(wkt)
     if strict:

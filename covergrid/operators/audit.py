@@ -54,9 +54,9 @@ def sites(towers: DataFrame) -> DataFrame:
 def mcc_variants(dump: DataFrame) -> DataFrame:
     """Distinct country-code texts with their integer code and whether they are plain."""
     mcc = F.col("mcc")
-    trimmed = F.trim(mcc)
-    code = F.when(trimmed.rlike(r"^[0-9]+$"), trimmed.try_cast("int"))
-    plain = mcc.rlike(r"^(0|[1-9][0-9]*)$")
+    trimmed = F.regexp_replace(mcc, r"^\s+|\s+\z", "")
+    code = F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("int"))
+    plain = mcc.rlike(r"^(0|[1-9][0-9]*)\z")
     counts = dump.groupBy("mcc").agg(F.count(F.lit(1)).alias("rows"))
     return counts.select("mcc", code.alias("code"), "rows",
                          F.coalesce(plain & code.isNotNull(), F.lit(False)).alias("exact"))

@@ -26,8 +26,9 @@ def metric_correlations(table: DataFrame, metrics: list[str], target: str = "avg
         F.covar_pop("x", "y").alias("cov"),
         F.var_pop("x").alias("vx"),
         F.var_pop("y").alias("vy"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varied"),
     )
-    usable = (F.col("pairs") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    usable = (F.col("pairs") >= 2) & F.col("varied") & (F.col("vx") > 0) & (F.col("vy") > 0)
     corr = F.when(usable, F.col("cov") / F.sqrt(F.col("vx") * F.col("vy")))
     slope = F.when(usable, F.col("cov") / F.col("vx"))
     names = table.sparkSession.createDataFrame([(m,) for m in metrics], "metric string")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from covergrid.operators import prepare
 from covergrid.operators.coverage import Coverage
 from covergrid.operators.prepare import STUDY_REGION
+from covergrid.session import checkpoint_root
+from covergrid.sources import files
 from covergrid.sources import tables as T
 
 DISTANCE_DECIMALS = 2
@@ -37,17 +39,24 @@ def coverage(spark: SparkSession, folder: str, bbox=STUDY_REGION) -> Coverage:
     return Coverage(T.cell_towers(spark, folder), region_tiles(spark, folder, bbox, ANALYSIS_TILE_COLUMNS))
 
 
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as table ``coverage.<name>``, replacing any previous one, and return what was written."""
+    spark = df.sparkSession
+    files.replace_table(df, f"coverage.{name}", f"{checkpoint_root(spark)}/tables")
+    return spark.table(f"coverage.{name}")
+
+
 def towers_per_tile(spark: SparkSession, folder: str) -> DataFrame:
     """Cells inside or on the boundary of each region tile, with its speeds."""
-    return coverage(spark, folder).towers_per_tile()
+    return _published(coverage(spark, folder).towers_per_tile(), "towers_per_tile")
 
 
 def towers_per_tile_lte(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage(spark, folder).towers_per_tile_tech("LTE")
+    return _published(coverage(spark, folder).towers_per_tile_tech("LTE"), "towers_per_tile_lte")
 
 
 def towers_per_tile_5g(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage(spark, folder).towers_per_tile_tech("5G")
+    return _published(coverage(spark, folder).towers_per_tile_tech("5G"), "towers_per_tile_5g")
 
 
 def towers_per_tile_by_radio(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,15 +79,15 @@ def towers_per_tile_lte_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tile_centroids(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage(spark, folder).centroids
+    return _published(coverage(spark, folder).centroids, "tile_centroids")
 
 
 def nearest_lte_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return _round_distances(coverage(spark, folder).nearest_named("LTE"))
+    return _published(_round_distances(coverage(spark, folder).nearest_named("LTE")), "nearest_lte_distance")
 
 
 def nearest_5g_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return _round_distances(coverage(spark, folder).nearest_named("5G"))
+    return _published(_round_distances(coverage(spark, folder).nearest_named("5G")), "nearest_5g_distance")
 
 
 def nearest_lte_distance_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,11 +95,11 @@ def nearest_lte_distance_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tile_lte_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _round_distances(coverage(spark, folder).tile_summary("LTE"))
+    return _published(_round_distances(coverage(spark, folder).tile_summary("LTE")), "tile_lte_summary")
 
 
 def tile_5g_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _round_distances(coverage(spark, folder).tile_summary("5G"))
+    return _published(_round_distances(coverage(spark, folder).tile_summary("5G")), "tile_5g_summary")
 
 
 def speed_vs_lte_distance(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +107,7 @@ def speed_vs_lte_distance(spark: SparkSession, folder: str) -> DataFrame:
     cov = coverage(spark, folder)
     dist = cov.nearest_named("LTE", column="radio")
     out = cov.tiles.select("tile_id", "avg_d_kbps").join(dist, on="tile_id", how="left")
-    return _round_distances(out.select("tile_id", "meters_to_nearest_lte", "avg_d_kbps"))
+    return _published(_round_distances(out.select("tile_id", "meters_to_nearest_lte", "avg_d_kbps")), "speed_vs_distance")
 
 
 def coverage_etl_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,7 +452,7 @@ def approx_speed_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_nearest_lte_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest LTE distance allowed to overshoot the exact one by at most 1%."""
     cov = coverage(spark, folder)
-    return _round_distances(cov.nearest("LTE", slack=1.01).withColumnRenamed("meters", "meters_to_nearest_lte"))
+    return cov.nearest("LTE", slack=1.01).withColumnRenamed("meters", "meters_to_nearest_lte")
 
 
 def download_speed_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,6 @@ give the same tables.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -25,9 +24,6 @@ from covergrid.operators.coverage import Coverage, count_in_tiles, tile_speeds
 from covergrid.sources import files
 from covergrid.sources.geojson import polygon_feature, write_feature_collections
 
-# Features per GeoJSON collection before a layer is split into shards.
-FEATURES_PER_SHARD = 50000
-
 
 @dataclass
 class PipelineResult:
@@ -39,10 +35,8 @@ class PipelineResult:
     tiles_status: str = ""
 
 
-def write_layer(layer: DataFrame, path: str) -> None:
-    """Write a tile layer as FeatureCollections, sharded when large."""
-    n = layer.count()
-    shards = max(1, math.ceil(n / FEATURES_PER_SHARD))
+def write_layer(layer: DataFrame, path: str, shards: int = 1) -> None:
+    """Write a tile layer as ``shards`` FeatureCollections."""
     feats = layer.select("tile_id", polygon_feature(layer).alias("feature"))
     write_feature_collections(feats, path, shards=shards, key="tile_id")
 
@@ -52,9 +46,12 @@ def _round(df: DataFrame) -> DataFrame:
 
 
 def run_pipeline(spark: SparkSession, towers_csv: str, tiles_path: str, bbox: prepare.BBox, out_dir: str,
-                 namespace: str = "analysis") -> PipelineResult:
+                 namespace: str = "analysis", layer_shards: int = 1) -> PipelineResult:
     """Run the deployed coverage analysis and write its tables and layers.
 
+    Each layer is written as ``layer_shards`` GeoJSON collections; a map layer of a
+    whole continent needs more than one.
+
     A missing or bad cell CSV fails the run before any table changes. A
     missing tile file skips the analysis; the cells are still loaded.
     """
@@ -62,9 +59,7 @@ def run_pipeline(spark: SparkSession, towers_csv: str, tiles_path: str, bbox: pr
     tables_root = f"{out_dir.rstrip('/')}/tables"
     towers = files.read_towers_csv(spark, towers_csv)
     cells_table = f"{namespace}.cell_towers"
-    # The strict reader parses every column while writing the fresh folder, and
-    # the table is only registered once that write completes, so one pass both
-    # validates every value and loads the cells.
+    files.validate_all(towers)
     files.replace_table(prepare.normalize_radio(towers), cells_table, tables_root)
     result.tables["cell_towers"] = cells_table
 
@@ -99,7 +94,7 @@ def run_pipeline(spark: SparkSession, towers_csv: str, tiles_path: str, bbox: pr
     }
     for name, layer in layers.items():
         path = f"{out_dir.rstrip('/')}/layers/{name}.geojson"
-        write_layer(layer, path)
+        write_layer(layer, path, layer_shards)
         result.layers[name] = path
     result.summary = _round(cov.run_table())
     return result
