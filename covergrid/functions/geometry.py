@@ -30,9 +30,8 @@ MERCATOR_MAX_LAT = 85.0511287798
 
 WKT_GUARD = "POLYGON("
 
-_NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
-# One vertex between the commas of a ring.
-_VERTEX = rf"^\s*{_NUM}\s+{_NUM}\s*\z"
+_NUMBER = r"^[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
+_EDGE_SPACE = r"^\s+|\s+\z"
 # The rings of a polygon, without the first and last parenthesis.
 _RINGS = r"(?s)^POLYGON\(\s*\((.*)\)\s*\)\s*\z"
 
@@ -62,21 +61,20 @@ def parse_wkt_polygon(wkt: str | Column, strict: bool = True) -> Column:
     double nearest the decimal text.
     """
     wkt = _c(wkt)
-    ring_texts = F.split(F.regexp_extract(wkt, _RINGS, 1), r"\)\s*,\s*\(")
+    number = lambda v: F.when(v.rlike(_NUMBER), v.try_cast("double"))
     rings = F.transform(
-        ring_texts,
-        lambda r: F.transform(
-            F.split(r, ","),
-            lambda p: F.transform(F.split(F.regexp_replace(p, r"^\s+|\s+\z", ""), r"\s+"), lambda v: v.try_cast("double")),
-        ),
+        F.split(F.regexp_extract(wkt, _RINGS, 1), r"\)\s*,\s*\("),
+        lambda r: F.transform(F.split(r, ","), lambda p: F.transform(F.split(F.regexp_replace(p, _EDGE_SPACE, ""), r"\s+"), number)),
     )
-    valid = F.forall(ring_texts, lambda r: F.forall(F.split(r, ","), lambda p: p.rlike(_VERTEX))) & F.forall(
-        rings, lambda r: (F.size(r) >= 4) & (F.get(r, F.lit(0)) == F.element_at(r, -1)))
-    invalid = F.raise_error(F.concat(F.lit("invalid WKT polygon: "), F.substring(wkt, 1, 120)))
-    guarded = passes_wkt_guard(wkt)
+    valid = lambda whole: F.forall(whole, lambda r: (F.size(r) >= 4) & (F.get(r, F.lit(0)) == F.element_at(r, -1)) & F.forall(
+        r, lambda p: (F.size(p) == 2) & F.forall(p, lambda v: v.isNotNull())))
     if strict:
-        return F.when(guarded, F.when(valid, rings).otherwise(invalid.cast(rings_type())))
-    return F.when(guarded & valid, rings)
+        invalid = F.raise_error(F.concat(F.lit("invalid WKT polygon: "), F.substring(wkt, 1, 120))).cast(rings_type())
+    else:
+        invalid = F.lit(None).cast(rings_type())
+    # The one-element array lets the check and the result share a single parse.
+    checked = F.get(F.transform(F.array(rings), lambda whole: F.when(valid(whole), whole).otherwise(invalid)), F.lit(0))
+    return F.when(passes_wkt_guard(wkt), checked)
 
 
 def rings_type() -> str:

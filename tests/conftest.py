@@ -29,6 +29,13 @@ def spark():
     yield session
 
 
+@pytest.fixture(autouse=True)
+def _release_caches(spark):
+    """Tables that a test has cached don't stay in memory for the next one."""
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]

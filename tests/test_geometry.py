@@ -103,3 +103,23 @@ def test_haversine_examples(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0), (179.5, 0.0, -179.5, 0.0)], "a double, b double, c double, d double")
     got = [r.m for r in df.select(G.haversine_m(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("m")).collect()]
     assert [round(v, 2) for v in got] == [111195.08, 111195.08]
+
+
+def test_polygon_text_must_have_closed_rings_and_may_be_long(spark):
+    from covergrid.functions.geometry import parse_wkt_polygon
+
+    n = 20_000
+    long = ", ".join(f"{k} {k % 7}" for k in [*range(n), 0])
+    texts = ["POLYGON((0 0, 4 0, 4 4, 0 4))", "POLYGON((0 0, 1 1))", "POLYGON((0 0, 1 0, 1 x, 0 0))",
+             "POLYGON((0 0, 4 0, 4 4, 0 0))", f"POLYGON(({long}))"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, wkt string").select(
+        "k", F.size(F.get(parse_wkt_polygon("wkt", strict=False), F.lit(0))).alias("n")).orderBy("k").collect()
+    assert [r["n"] for r in rows] == [None, None, None, 4, n + 1]
+
+
+def test_correlation_is_missing_for_a_constant_side(spark):
+    from covergrid.operators.stats import metric_correlations
+
+    table = spark.range(0, 1000, 1, 7).select(F.lit(0.1).alias("x"), F.col("id").cast("double").alias("y"))
+    row = metric_correlations(table, ["x"], "y").first()
+    assert row["correlation"] is None and row["slope"] is None
