@@ -34,8 +34,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def neighbour_graph(vectors: np.ndarray, degree: int) -> np.ndarray:
     """Positions of the ``degree`` nearest other vectors of each unit vector, worked out in blocks."""
     found = []
-    for start in range(0, len(vectors), 1024):
-        near = vectors[start : start + 1024] @ vectors.T
+    for start in range(0, len(vectors), 128):
+        near = vectors[start : start + 128] @ vectors.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -np.inf
         found.append(np.argpartition(-near, degree - 1, axis=1)[:, :degree])
     return np.concatenate(found)
@@ -114,7 +114,7 @@ def _rank(count: int):
     return rank
 
 
-def nearest_vectors(table: DataFrame, queries: Column, count: int = 5, parts: int = 32, visited: int = 8) -> DataFrame:
+def nearest_vectors(table: DataFrame, queries: Column, count: int = 5, parts: int = 32, visited: int = 24) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``count`` nearest vectors of each row of ``table`` where ``queries`` holds.
 
     ``table`` has ``vec_id`` and ``embedding``; other columns are ignored. The score is the cosine of the original vectors in double
