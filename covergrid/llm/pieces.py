@@ -27,11 +27,11 @@ from pyspark.sql import types as T
 SPACE = "▁"
 #: Distinct words that a worker remembers before it starts afresh, and the logarithm of its places for pairs,
 #: where a later pair may push out an earlier one.
-REMEMBERED_WORDS, PAIR_BITS = 300_000, 21
+REMEMBERED_WORDS, PAIR_BITS = 100_000, 21
 #: Leading bits of a hash by which its place among the sorted hashes is looked up.
 INDEX_BITS = 19
 #: Characters of text, and of equal-length words, that are worked on at once.
-TEXT_CHARS, WORD_CHARS = 2_000_000, 100_000
+TEXT_CHARS, WORD_CHARS = 500_000, 50_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNKNOWN = -2
@@ -77,7 +77,7 @@ class PieceModel:
         self.pattern = re.compile(
             r"(?s).+" if spans_words else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if not any("\n" in p for p in pieces)
             else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}  # ids as 32-bit integers
         self.pairs = np.full(1 << PAIR_BITS, -1, np.int64)
         self.pair_stable = np.zeros(1 << PAIR_BITS, bool)
 
@@ -165,7 +165,7 @@ class PieceModel:
                 else:
                     ids.append(ends[end])
                 end -= steps[end]
-            self.words[word] = tuple(reversed(ids))
+            self.words[word] = np.array(ids[::-1], np.int32).tobytes()
 
     def _learn(self, words: set[str]) -> None:
         new = words - self.words.keys()
@@ -190,17 +190,10 @@ class PieceModel:
             chars += len(text or "")
             if chars >= TEXT_CHARS or k == len(texts):
                 self._learn(set(chain.from_iterable(waiting)))
-                done += [np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), np.int32) for words in waiting]
+                done += [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in waiting]
                 waiting, chars = [], 0
         return done
 
-    def decode(self, ids: np.ndarray | None) -> str:
-        """Text of some piece ids; bytes that form no character become the replacement character."""
-        if ids is None:
-            return ""
-        text = b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace").replace(SPACE, " ")
-        return text[1:] if text.startswith(" ") else text
-
 
 def encoded(model: PieceModel, text: Column) -> Column:
     """Piece ids of a text column as ``array<int>``; empty for missing and empty texts."""
@@ -212,12 +205,15 @@ def encoded(model: PieceModel, text: Column) -> Column:
 
 
 def decoded(model: PieceModel, ids: Column) -> Column:
-    """Text of a column of piece ids; empty for missing and empty arrays."""
-    @F.pandas_udf(T.StringType())
-    def decode(column: pd.Series) -> pd.Series:
-        return pd.Series([model.decode(x) for x in column], dtype=object)
+    """Text of a column of piece ids; empty for missing and empty arrays.
 
-    return decode(ids)
+    Spark joins the pieces' bytes itself, so ids don't go back to Python. Bytes that form no character
+    become the replacement character.
+    """
+    pieces = F.split(F.lit(",".join(text.hex() for text in model.texts)), ",")
+    joined = F.unhex(F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), "")).cast("string")
+    text = F.replace(F.make_valid_utf8(joined), F.lit(SPACE), F.lit(" "))
+    return F.coalesce(F.regexp_replace(text, "^ ", ""), F.lit(""))
 
 
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:

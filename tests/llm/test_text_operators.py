@@ -17,7 +17,7 @@ from covergrid.llm import personal_data, secrets
 from covergrid.llm.benchmark_leaks import benchmark_leaks, best_match, without_leaks
 from covergrid.llm.language_model import score_texts
 from covergrid.llm.neighbours import nearest_vectors
-from covergrid.llm.pieces import PieceModel, encode_texts
+from covergrid.llm.pieces import PieceModel, decoded, encode_texts
 from covergrid.llm.quality import score_quality
 from covergrid.llm.shards import communication_matrix, shuffle_to_shards
 from covergrid.llm.similar_texts import similar_texts
@@ -56,7 +56,10 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     texts = ["", " ", "x" * 3000, " " * 90, "a\r\n\tb", *("".join(random.Random(k).choices(letters, k=k % 70)) for k in range(800))]
     ids = model.encode(texts)
     assert [i.tolist() for i in ids] == library.encode(texts)
-    assert [model.decode(i) for i in ids] == texts
+    pieces = spark.createDataFrame([(k, i.tolist()) for k, i in enumerate(ids)] + [(len(ids), None)], "k int, ids array<int>")
+    assert [r[0] for r in pieces.orderBy("k").select(decoded(model, F.col("ids"))).collect()] == [*texts, ""]
+    broken = spark.createDataFrame([([model.byte_ids[0xC3], model.pieces["a"][0]],)], "ids array<int>")
+    assert broken.select(decoded(model, F.col("ids"))).first()[0] == "\ufffda"
     docs = spark.createDataFrame(odd_rows([(1, "some text", "s", "")]), TEXTS)
     assert {tuple(r["piece_ids"]) for r in encode_texts(docs, path).where("doc_id = 1").collect()} == {
         tuple(library.encode("some text"))}
