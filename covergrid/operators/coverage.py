@@ -79,14 +79,14 @@ def centroids(tiles: DataFrame) -> DataFrame:
 class Coverage:
     """The coverage analysis of one set of tiles against one set of cells.
 
-    ``towers`` are cell rows (``radio_norm`` is added when missing);
+    ``towers`` are cell rows (``radio_norm`` is added, or filled where NULL);
     ``tiles`` are parsed tiles (see ``prepare.parse_tiles``) already cut to a
     region. Properties are lazy DataFrames that share the join and centroids.
     """
 
     def __init__(self, towers: DataFrame, tiles: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
                  nearest_start_m: float | None = None):
-        self.towers = prepare.normalize_radio(towers) if "radio_norm" not in towers.columns else towers
+        self.towers = prepare.normalize_radio(towers)
         self.tiles = tiles
         self.cell_deg = cell_deg
         self.nearest_start_m = nearest_start_m

@@ -105,11 +105,13 @@ def spatial_join(
     return joined.where(G.point_in_polygon(F.col(lon), F.col(lat))).drop("_L", "_cx", "_cy")
 
 
-def with_unmatched(polygon_keys: DataFrame, pairs: DataFrame, key: str = "tile_id") -> DataFrame:
-    """Left join from unique polygon keys to matched pairs.
+def with_unmatched(polygon_keys: DataFrame, pairs: DataFrame, matched_keys: DataFrame,
+                   key: str = "tile_id") -> DataFrame:
+    """Matched pairs plus one row with NULL point columns for every polygon without a pair.
 
-    Every polygon with no pair gets exactly one row with NULL point columns.
-    Joining the exploded cells with a left join instead would add a false NULL
-    row for every empty cell.
+    ``matched_keys`` names the polygons that have a pair, best found from distinct
+    locations. The pairs themselves aren't joined again, so a polygon that
+    holds a large share of all points doesn't end up in one task.
     """
-    return polygon_keys.join(pairs, on=key, how="left")
+    empty = polygon_keys.join(matched_keys.select(key).distinct(), on=key, how="left_anti")
+    return pairs.unionByName(empty, allowMissingColumns=True)

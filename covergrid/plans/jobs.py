@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from covergrid.operators import prepare
 from covergrid.operators.coverage import Coverage
 from covergrid.operators.prepare import STUDY_REGION
-from covergrid.session import checkpoint_root
+from covergrid.session import checkpoint_root, cut_lineage
 from covergrid.sources import files
 from covergrid.sources import tables as T
 
@@ -127,9 +127,10 @@ def tile_tower_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
     tiles = region_tiles(spark, folder, columns=[])
     cells = T.cell_towers(spark, folder).select("lon", "lat", "mcc", "mnc", "lac", "cellid", "radio")
-    pairs = spatial_join(tiles.select("tile_id", *prepare.POLYGON_COLUMNS), cells)
-    matched = pairs.select("tile_id", "lon", "lat", "mcc", "mnc", "lac", "cellid", "radio")
-    return with_unmatched(tiles.select("tile_id"), matched)
+    polygons = tiles.select("tile_id", *prepare.POLYGON_COLUMNS)
+    pairs = spatial_join(polygons, cells).select("tile_id", *cells.columns)
+    occupied = spatial_join(polygons, cells.select("lon", "lat").distinct())
+    return with_unmatched(tiles.select("tile_id"), pairs, occupied)
 
 
 def operator_tile_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,6 +194,7 @@ def _layer(cov: Coverage, name: str) -> DataFrame:
 
 
 def _layers(cov: Coverage) -> dict[str, DataFrame]:
+    cov.counts = cut_lineage(cov.counts)  # all layers share one spatial join
     cov.search_nearest(["LTE", "5G"])
     return {name: _layer(cov, name) for name in ("all", "lte", "5g")}
 
@@ -218,7 +220,7 @@ def tile_choropleth_classes(spark: SparkSession, folder: str) -> DataFrame:
 
     cov = coverage(spark, folder)
     # Layer rows are exactly the region tiles, so the classes need only the counts.
-    counts = cov.counts
+    counts = cut_lineage(cov.counts)
     parts = [classify_layer(counts, name, value) for name, value in _LAYER_VALUE.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -238,6 +240,7 @@ def layer_qa_report(spark: SparkSession, folder: str) -> DataFrame:
     from covergrid.operators.layers import layer_report
 
     cov = coverage(spark, folder)
+    cov.counts = cut_lineage(cov.counts)
     layers = {name: (cov.layer(cov.counts.select("tile_id", value, "avg_download_kbps", "avg_upload_kbps")), value)
               for name, value in _LAYER_VALUE.items()}
     return layer_report(layers)
@@ -395,14 +398,13 @@ def multi_region_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_speed_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Tiles, mean speeds and tests per study region, by tile centroid."""
-    from covergrid.operators.coverage import centroids
+    from covergrid.functions.geometry import polygon_centroid
     from covergrid.operators.regions import points_in_regions
 
     tiles = prepare.parse_tiles(T.speed_tiles(spark, folder), columns=["avg_d_kbps", "avg_u_kbps", "tests"]).where(
         F.col("rings").isNotNull())
-    pts = centroids(tiles).join(tiles.select("tile_id", "avg_d_kbps", "avg_u_kbps", "tests"), on="tile_id")
-    pts = pts.select(F.col("centroid_lon").alias("lon"), F.col("centroid_lat").alias("lat"),
-                     "avg_d_kbps", "avg_u_kbps", "tests")
+    centre = polygon_centroid()
+    pts = tiles.select(centre["lon"].alias("lon"), centre["lat"].alias("lat"), "avg_d_kbps", "avg_u_kbps", "tests")
     regions = T.study_regions(spark, folder)
     inside = points_in_regions(regions, pts)
     agg = inside.groupBy("region_id").agg(

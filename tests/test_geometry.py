@@ -74,7 +74,7 @@ def test_unmatched_tiles_get_one_null_row(spark):
     tiles = _tiles(spark, [(1, _square(0, 0, 1, 1), 1, 1), (2, _square(5, 5, 6, 6), 1, 1)])
     pts = spark.createDataFrame([(0.5, 0.5), (0.5, 0.5)], "lon double, lat double")
     pairs = spatial_join(tiles.select("tile_id", *prepare.POLYGON_COLUMNS), pts, cell_deg=0.25)
-    rows = with_unmatched(tiles.select("tile_id"), pairs.select("tile_id", "lon", "lat")).collect()
+    rows = with_unmatched(tiles.select("tile_id"), pairs.select("tile_id", "lon", "lat"), pairs).collect()
     assert sorted((r.tile_id, r.lon) for r in rows if r.tile_id == 1) == [(1, 0.5), (1, 0.5)]
     assert [(r.tile_id, r.lon) for r in rows if r.tile_id == 2] == [(2, None)]
 
