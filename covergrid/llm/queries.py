@@ -42,11 +42,15 @@ def near_identical_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents shuffled into eight shards with equal numbers of rows."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    sized = read_table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return shuffle_to_shards(sized, 8).select(
+    """Size and checksum of every document, in its place after all documents are shuffled into eight even shards.
+
+    Both are taken from the whole document in its shard, so that no column is dropped before the documents move.
+    """
+    docs = read_table(spark, folder, "documents")
+    text = lambda doc: F.coalesce(doc["text"], F.lit(""))
+    digest = F.transform(F.array(F.struct(*docs.columns)), lambda doc: F.struct(
+        (F.octet_length(text(doc)) + 1).cast("long").alias("size"), F.crc32(text(doc).cast("binary")).alias("text_crc32")))
+    return shuffle_to_shards(docs, 8).select("doc_id", F.inline(digest), "shard", "slot").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
 

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from covergrid.llm import personal_data, secrets
+from covergrid.llm import personal_data, queries, secrets
 from covergrid.llm.benchmark_leaks import benchmark_leaks, best_match, without_leaks
 from covergrid.llm.language_model import score_texts
 from covergrid.llm.neighbours import nearest_vectors
@@ -183,3 +183,13 @@ def test_shards_are_even_gapless_and_keep_all_columns(spark):
     assert sum(map(len, slots.values())) == 505 and max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
     assert all(s == list(range(len(s))) for s in slots.values())
     assert shuffle_to_shards(docs.limit(0), 8).count() == 0
+
+
+def test_whole_documents_move_to_their_shards(spark, tmp_path):
+    docs = spark.createDataFrame(odd_rows([(k, prose(9, k), "s", "") for k in range(300)]), TEXTS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.training_shards(spark, str(tmp_path))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "crc32" in plan.split("Window")[0], "texts are read after the rows have moved"
+    digest = docs.selectExpr("doc_id", "octet_length(coalesce(text, '')) + 1L", "crc32(cast(coalesce(text, '') as binary))")
+    assert got.count() == docs.count() and digest.exceptAll(got.select("doc_id", "size", "text_crc32")).count() == 0
