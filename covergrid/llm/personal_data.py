@@ -12,6 +12,8 @@ Texts are read once and never move; everything after works on the spans.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
@@ -36,7 +38,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DISGUISED = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}\x20?[(\[{]\x20?at\x20?[)\]}]\x20?[\w-]{1,64}"
                         r"(?:\x20?(?:\.|[(\[{]\x20?dot\x20?[)\]}])\x20?[\w-]{1,64}){1,5}", re.IGNORECASE)
-_NUMBER = re.compile(r"[0-9][0-9\x20().-]{5,30}[0-9]")
+_RUN = re.compile(r"[0-9]+(?:[\x20().-]{1,4}[0-9]+)*")
+_GROUP = re.compile(r"[0-9]+")
 _CUES = [re.compile(cue, re.IGNORECASE) for cue in
          (r"e-?mail|contact|write", r"\bip\b|address|host|server", r"card|visa|credit|payment", r"phone|tel|call|mobile|fax")]
 
@@ -84,13 +87,44 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 def proposed_spans(text: str) -> list[tuple[int, int, int]]:
     """``kind, start, stop`` of everything that might be personal data; a number may be proposed as two kinds."""
     found = [(0, *m.span()) for m in _DISGUISED.finditer(text)] if "at" in text.lower() else []
-    for match in _NUMBER.finditer(text):
-        size, dots = len(_digits(match[0])), match[0].count(".")
-        found += [(kind, *match.span()) for kind, fits in
-                  ((1, dots == 3 and size <= 12), (2, 13 <= size <= 19), (3, 7 <= size <= 15 and dots != 3)) if fits]
+    for run in _RUN.finditer(text):
+        groups = [m.span() for m in _GROUP.finditer(text, *run.span())]
+        for k, (start, _) in enumerate(groups):
+            size = 0
+            for n, (low, stop) in enumerate(groups[k : k + 19], 1):
+                size += stop - low
+                if size > 19:
+                    break
+                dots = text.count(".", start, stop)
+                found += [(kind, start, stop) for kind, fits in
+                          ((1, dots == 3 and n == 4 and size <= 12), (2, size >= 13), (3, 7 <= size <= 15 and dots != 3)) if fits]
     return found
 
 
+def _apart(spans: list[tuple[int, int, int]], taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans that overlap none of the taken ones."""
+    places = sorted((start, stop) for _, start, stop in taken)
+    starts, reach = [p[0] for p in places], [0, *accumulate((p[1] for p in places), max)]
+    return [s for s in spans if reach[bisect_left(starts, s[2])] <= s[1]]
+
+
+def best_apart(scored: list[tuple[float, int, int, int]]) -> list[tuple[int, int, int]]:
+    """Of ``score, kind, start, stop``, the spans without overlaps that have the highest sum of scores, by kind and place."""
+    scored = sorted(scored, key=lambda s: (s[3], s))
+    stops, best, came = [s[3] for s in scored], [(0.0, 0)], []
+    for n, (score, _, start, stop) in enumerate(scored):
+        before = bisect_right(stops, start, 0, n)
+        taken = (best[before][0] + score, best[before][1] + stop - start)
+        came.append(before if taken > best[-1] else -1)
+        best.append(max(taken, best[-1]))
+    kept, n = [], len(scored)
+    while n:
+        if came[n - 1] >= 0:
+            kept.append(tuple(scored[n - 1][1:]))
+        n = came[n - 1] if came[n - 1] >= 0 else n - 1
+    return sorted(kept)
+
+
 def span_features(text: str, kind: int, start: int, stop: int) -> list[float]:
     """Form and surroundings of a span."""
     span = text[start:stop].lstrip("+")
@@ -112,12 +146,18 @@ def _candidates(texts: pd.Series) -> pd.Series:
     for text in texts:
         text = text or ""
         strict = strict_spans(text)
-        more = [s for s in proposed_spans(text) if not any(a < s[2] and s[1] < b for _, a, b in strict)]
+        more = _apart(proposed_spans(text), strict)
         found.append([{"strict": k < len(strict), "span": dict(zip(_SPAN.names, s)), "features": span_features(text, *s)}
                       for k, s in enumerate([*strict, *more])])
     return pd.Series(found, dtype=object)
 
 
+@F.pandas_udf(T.ArrayType(_SPAN))
+def _without_overlaps(scored: pd.Series) -> pd.Series:
+    return pd.Series([[dict(zip(_SPAN.names, s)) for s in best_apart(
+        [(x["score"], *(x["span"][name] for name in _SPAN.names)) for x in spans])] for spans in scored], dtype=object)
+
+
 def _thresholds(scored: list) -> list[float]:
     """Lowest score for each kind above which enough calibration spans are strict matches; over 1 if none is."""
     lowest = []
@@ -155,7 +195,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Both are arrays of ``(kind, start, stop)`` by kind and place; ``kind`` numbers `KINDS`, positions count
     characters from 0, ``stop`` excluded. ``known`` has the strict matches, which never overlap within a kind, ``added`` the
-    selected proposals; of those that overlap, the best scored stays. Missing and empty texts have no spans, repeated rows are each reported, and
+    selected proposals; of those that overlap, the ones with the highest sum of scores stay. Missing and empty texts have no spans, repeated rows are each reported, and
     other columns are ignored. Without strict matches or without other proposals, nothing is added.
     """
     scanned = cut_lineage(docs.select("doc_id", _candidates("text").alias("candidates"), F.monotonically_increasing_id().alias("row")))
@@ -166,7 +206,5 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     if selected is None:
         return scanned.select("doc_id", "known", empty.alias("added"))
     chosen = selected.groupBy("row").agg(F.collect_list(F.struct("score", "span")).alias("all"))
-    best = F.filter("all", lambda s: ~F.exists("all", lambda o: (o > s) & (o["span"]["start"] < s["span"]["stop"])
-                                               & (s["span"]["start"] < o["span"]["stop"])))
-    chosen = chosen.select("row", F.array_sort(F.transform(best, lambda s: s["span"])).alias("added"))
+    chosen = chosen.select("row", _without_overlaps("all").alias("added"))
     return scanned.join(chosen, "row", "left").select("doc_id", "known", F.coalesce("added", empty).alias("added"))

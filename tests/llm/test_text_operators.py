@@ -87,6 +87,17 @@ def test_strict_personal_data_equals_plain_patterns(spark):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_cards_next_to_each_other_are_proposed_in_runs_of_any_length():
+    cards = ["4111 1111 1111 1111", "5500005555555559", "4012-8888-8888-1881"] * 4
+    text = "paid " + " ".join(cards)
+    assert personal_data.strict_spans(text) == []
+    places = [5 + sum(len(c) + 1 for c in cards[:k]) for k in range(len(cards))]
+    wanted = [(2, at, at + len(card)) for at, card in zip(places, cards)]
+    proposed = personal_data.proposed_spans(text)
+    assert set(wanted) <= set(proposed)
+    assert personal_data.best_apart([(0.9, *s) for s in wanted[:2]] + [(0.95, 2, 15, 34)]) == wanted[:2]
+
+
 def plain_secrets(text: str) -> list[tuple[int, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [(m.start(), 0, m.end()) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 8]
