@@ -1,10 +1,11 @@
 """Personal data in texts: e-mail addresses, IP addresses, payment cards and phone numbers.
 
 Strict formats are always reported. Beyond them, generous generators propose further spans that may
-overlap: disguised addresses, numbers without a country code, numbers with a wrong digit. Boosted
-trees learn from the strict matches what personal data looks like, from the form of a span and the words
-around it but not from the marks that make a match strict, and score the proposals. A threshold for each kind, calibrated on
-spans that the trees haven't seen, decides which proposals are reported too.
+overlap: disguised addresses, numbers without a country code, cards next to each other. Boosted
+trees learn what personal data looks like from the strict matches, rewritten to the form of proposals (without '@', '+'
+and country code), and what it doesn't look like from numbers that nothing around or in them speaks for. Other
+proposals have no label, so personal data isn't held against itself where it is common. A threshold for each kind,
+calibrated on all labelled spans that the trees haven't seen, decides which proposals are reported too.
 
 Texts are read once and never move; everything after works on the spans.
 """
@@ -25,10 +26,12 @@ from pyspark.sql import types as T
 from covergrid.session import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
-#: Spans that the trees learn from at most, chosen by hash; a fifth of them calibrates the thresholds.
+#: Spans that the trees learn from at most, chosen by hash.
 LEARNING_SPANS = 20_000
 #: Share of strict matches among calibration spans above a threshold, at least.
 PRECISION = 0.95
+#: Steps that scores are counted in.
+SCORE_STEPS = 1_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -40,8 +43,9 @@ _DISGUISED = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}\x20?[(\[{]\x20?at\x20?[)\]}]
                         r"(?:\x20?(?:\.|[(\[{]\x20?dot\x20?[)\]}])\x20?[\w-]{1,64}){1,5}", re.IGNORECASE)
 _RUN = re.compile(r"[0-9]+(?:[\x20().-]{1,4}[0-9]+)*")
 _GROUP = re.compile(r"[0-9]+")
+_COUNTRY = re.compile(r"\+(?:[0-9]{1,3}[^0-9]+(?=(?:[^0-9]*[0-9]){7}))?")
 _CUES = [re.compile(cue, re.IGNORECASE) for cue in
-         (r"e-?mail|contact|write", r"\bip\b|address|host|server", r"card|visa|credit|payment", r"phone|tel|call|mobile|fax")]
+         (r"e-?mail|contact|write", r"\bip\b|address|host|server", r"\bcard|visa|credit|payment", r"phone|\btel\b|\bcall|mobile|\bfax")]
 
 
 def passes_luhn(digits: str) -> bool:
@@ -126,29 +130,53 @@ def best_apart(scored: list[tuple[float, int, int, int]]) -> list[tuple[int, int
 
 
 def span_features(text: str, kind: int, start: int, stop: int) -> list[float]:
-    """Form and surroundings of a span."""
+    """Form and surroundings of a span; the last says whether its check digit or the range of its parts is right."""
     span = text[start:stop].lstrip("+")
     groups = re.findall(r"[0-9]+|[^\W\d_]+", span)
     before, after = text[max(0, start - 30) : start], text[stop : stop + 1]
+    right = (kind == 1 and all(len(g) <= 3 and int(g) <= 255 for g in _GROUP.findall(span))
+             or kind == 2 and len(_digits(span)) >= 16 and passes_luhn(_digits(span)))
     return [float(x) for x in (
         kind, len(_digits(span)), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
         span.count(" "), span.count("."), span.count("-"), span.count("("), bool(_CUES[kind].search(before)),
-        before[-1:].isalnum(), after.isalnum(), sum(c.isdigit() for c in before))]
+        before[-1:].isalnum(), after.isalnum(), sum(c.isdigit() for c in before), right)]
+
+
+def _as_proposed(text: str, kind: int, start: int, stop: int) -> tuple[str, int, int, int]:
+    """A strict match with its surroundings, in the form that proposals have."""
+    before, span = text[max(0, start - 30) : start], text[start:stop]
+    if kind == 0:
+        name, host = span.split("@", 1)
+        span = f"{name} (at) {host.replace('.', ' (dot) ')}"
+    elif kind == 3:
+        span = _COUNTRY.sub("", span, count=1)
+    return before + span + text[stop : stop + 1], kind, len(before), len(before) + len(span)
+
+
+def _speaks_against(text: str, span: tuple[int, int, int], features: list[float]) -> bool:
+    """Whether a proposal is an example of what isn't personal data: a number without any cue, or the end of a sentence."""
+    kind, start, stop = span
+    if kind == 0:
+        return ". " in text[start:stop]
+    return not features[-1] and not any(cue.search(text, max(0, start - 30), start) for cue in _CUES)
 
 
 _SPAN = T.StructType([T.StructField(name, T.IntegerType()) for name in ("kind", "start", "stop")])
 
 
-@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("strict", T.BooleanType()), T.StructField("span", _SPAN),
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("strict", T.BooleanType()), T.StructField("label", T.DoubleType()), T.StructField("span", _SPAN),
                                         T.StructField("features", T.ArrayType(T.DoubleType()))])))
 def _candidates(texts: pd.Series) -> pd.Series:
     found = []
     for text in texts:
         text = text or ""
         strict = strict_spans(text)
-        more = _apart(proposed_spans(text), strict)
-        found.append([{"strict": k < len(strict), "span": dict(zip(_SPAN.names, s)), "features": span_features(text, *s)}
-                      for k, s in enumerate([*strict, *more])])
+        spans = [(True, 1.0, s, span_features(*_as_proposed(text, *s))) for s in strict]
+        for s in _apart(proposed_spans(text), strict):
+            features = span_features(text, *s)
+            spans.append((False, 0.0 if _speaks_against(text, s, features) else None, s, features))
+        found.append([{"strict": known, "label": label, "span": dict(zip(_SPAN.names, s)), "features": features}
+                      for known, label, s, features in spans])
     return pd.Series(found, dtype=object)
 
 
@@ -158,36 +186,36 @@ def _without_overlaps(scored: pd.Series) -> pd.Series:
         [(x["score"], *(x["span"][name] for name in _SPAN.names)) for x in spans])] for spans in scored], dtype=object)
 
 
-def _thresholds(scored: list) -> list[float]:
-    """Lowest score for each kind above which enough calibration spans are strict matches; over 1 if none is."""
+def _thresholds(counts: list) -> list[int]:
+    """Lowest score step for each kind from which on enough calibration spans are strict matches; beyond the last if none is."""
     lowest = []
     for kind in range(len(KINDS)):
-        hits, limit = 0, 2.0
-        mine = sorted(((r["score"], r["strict"]) for r in scored if r["kind"] == kind), reverse=True)
-        for n, (score, strict) in enumerate(mine, 1):
-            hits += strict
-            if hits >= PRECISION * n and (n == len(mine) or mine[n][0] < score):
-                limit = score
+        hits, total, limit = 0, 0, SCORE_STEPS + 1
+        for row in sorted((r for r in counts if r["kind"] == kind), key=lambda r: -r["step"]):
+            hits, total = hits + row["hits"], total + row["total"]
+            if hits >= PRECISION * total:
+                limit = row["step"]
         lowest.append(limit)
     return lowest
 
 
 def _select(candidates: DataFrame) -> DataFrame | None:
-    """Proposals (``id, kind, start, stop``) that the trees select; None if there is nothing to learn from."""
+    """Proposals (``row, span, score``) that the trees select; None if there is nothing to learn from."""
     order = F.xxhash64("span", "features")
-    sample = cut_lineage(candidates.orderBy(order).limit(LEARNING_SPANS)
-                         .select(array_to_vector("features").alias("vector"), F.col("strict").cast("double").alias("label"),
-                                 F.col("span.kind").alias("kind"), (F.pmod(order, F.lit(5)) == 0).alias("held")))
-    learning = sample.where("not held")
+    labelled = candidates.where("label is not null").select(
+        "label", F.col("span.kind").alias("kind"), array_to_vector("features").alias("vector"), order.alias("order"))
+    held = F.pmod("order", F.lit(5)) == 0
+    learning = cut_lineage(labelled.where(~held).orderBy("order").limit(LEARNING_SPANS))
     if learning.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=12, maxDepth=3, seed=1).fit(learning)
     score: Column = F.get(vector_to_array("probability"), F.lit(1))
-    limits = _thresholds(model.transform(sample.where("held")).select(
-        "kind", (F.col("label") == 1).alias("strict"), score.alias("score")).collect())
+    step = F.floor(score * SCORE_STEPS).cast("int")
+    limits = _thresholds(model.transform(labelled.where(held)).groupBy("kind", step.alias("step")).agg(
+        F.sum("label").alias("hits"), F.count("*").alias("total")).collect())
     scored = model.transform(candidates.where("not strict").withColumn("vector", array_to_vector("features")))
     limit = F.get(F.array(*map(F.lit, limits)), F.col("span.kind"))
-    return scored.select("row", "span", score.alias("score")).where(F.col("score") >= limit)
+    return scored.where(step >= limit).select("row", "span", score.alias("score"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

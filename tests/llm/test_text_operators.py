@@ -98,6 +98,22 @@ def test_cards_next_to_each_other_are_proposed_in_runs_of_any_length():
     assert personal_data.best_apart([(0.9, *s) for s in wanted[:2]] + [(0.95, 2, 15, 34)]) == wanted[:2]
 
 
+def test_common_personal_data_without_strict_marks_is_added(spark):
+    r = random.Random(3)
+    digits = lambda n: "".join(r.choices("0123456789", k=n))
+    card = lambda: next(c for c in iter(lambda: digits(16), "") if personal_data.passes_luhn(c))
+    phone = lambda: f"{r.randrange(200, 999)} 555-{digits(4)}"
+    texts = [f"{prose(9, k)} {card()} {prose(5, k)} call +1 {phone()} {prose(9, k)} a{k}@mail.example.org" for k in range(150)]
+    texts += [f"{prose(9, k)} {digits(16)} {prose(9, k)} {digits(9)} end" for k in range(150)]
+    national = [f"{prose(9, k)} call {phone()} or jo{k} (at) site (dot) example" for k in range(600)]
+    pair = f"{prose(9, 1)} {card()} {card()} end"
+    docs = spark.createDataFrame([(k, t, "s", "") for k, t in enumerate([pair, *national, *texts])], TEXTS)
+    got = {x["doc_id"]: [tuple(s) for s in x["added"]] for x in personal_data.find_personal_data(docs).collect()}
+    start = len(prose(9, 1)) + 1
+    assert got[0] == [(2, start, start + 16), (2, start + 17, start + 33)]
+    assert sum([s[0] for s in got[k]] == [0, 3] for k in range(1, 601)) >= 590
+
+
 def plain_secrets(text: str) -> list[tuple[int, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [(m.start(), 0, m.end()) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 8]
