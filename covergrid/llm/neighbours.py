@@ -118,7 +118,7 @@ def nearest_vectors(table: DataFrame, queries: Column, count: int = 5, parts: in
     """``query_id, rank, vec_id, score``: the ``count`` nearest vectors of each row of ``table`` where ``queries`` holds.
 
     ``table`` has ``vec_id`` and ``embedding``; other columns are ignored. The score is the cosine of the original vectors in double
-    precision; ties go to the smaller vec_id. A row is never its own neighbour. Vectors that are missing, all
+    precision; ties go to the smaller vec_id. A row is never its own neighbour, and repeated rows count once. Vectors that are missing, all
     zero or have a missing or non-finite component take no part, nor do rows without an id or of another length than
     most. ``parts`` partitions are learned, fewer for a small sample, and a query visits ``visited`` of them.
     """
@@ -127,7 +127,7 @@ def nearest_vectors(table: DataFrame, queries: Column, count: int = 5, parts: in
     width = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     if width is None:
         return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("vector") == width["width"])
+    rows = rows.where(F.size("vector") == width["width"]).groupBy("vec_id", "vector").agg(F.max("asks").alias("asks"))
     chosen = rows.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(SAMPLE)
     sample = _unit(np.array([r["vector"] for r in chosen.collect()]))
     parts = max(1, min(parts, len(sample) // 64))

@@ -156,6 +156,13 @@ def test_nearest_vectors_equal_brute_force_on_small_tables(spark):
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_take_no_place_among_the_nearest(spark):
+    vectors = np.random.default_rng(2).normal(size=(60, 8)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    once, twice = (sorted(map(tuple, nearest_vectors(t, F.col("vec_id") % 10 == 0).collect())) for t in (table, table.union(table)))
+    assert len(once) == 30 and once == twice
+
+
 def test_language_model_counts_exactly_and_prefers_seen_order(spark):
     docs = spark.createDataFrame(odd_rows([(k, "One two three four " * 5, "s", "") for k in range(40)]), TEXTS)
     got = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") != 3).collect()}
