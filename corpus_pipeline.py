@@ -37,9 +37,20 @@ def boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-identical texts: the one with the smallest id."""
-    copies = similar_texts(docs).where("component <> doc_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    """One row of each group of near-identical texts: one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a number that is written with them, so repeated rows and rows without an id are copies
+    like others. Rows without words all stay.
+    """
+    path = scratch_path(spark, "numbered_documents")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = similar_texts(numbered.select(F.col("row_number").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_number"), "component")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number"))
+    kept = (groups.join(numbered.select("row_number", "doc_id"), "row_number").groupBy("component").agg(first.alias("first"))
+            .select("first.row_number"))
+    return numbered.join(kept, "row_number", "left_semi").select(*docs.columns)
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

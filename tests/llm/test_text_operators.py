@@ -13,7 +13,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from covergrid.llm import personal_data, queries, secrets
+import corpus_pipeline
+from covergrid.llm import neighbours, personal_data, queries, secrets
 from covergrid.llm.benchmark_leaks import benchmark_leaks, best_match, without_leaks
 from covergrid.llm.language_model import score_texts
 from covergrid.llm.neighbours import nearest_vectors
@@ -227,3 +228,12 @@ def test_whole_documents_move_to_their_shards(spark, tmp_path):
     assert "crc32" in plan.split("Window")[0], "texts are read after the rows have moved"
     digest = docs.selectExpr("doc_id", "octet_length(coalesce(text, '')) + 1L", "crc32(cast(coalesce(text, '') as binary))")
     assert got.count() == docs.count() and digest.exceptAll(got.select("doc_id", "size", "text_crc32")).count() == 0
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    rows = [(k, prose(60, k), "s", "") for k in range(20)]
+    rows += [*rows, (None, rows[3][1], "s", ""), (None, prose(60, 50), "s", ""), (None, prose(60, 50), "s", ""), (70, None, "s", "")]
+    docs = spark.createDataFrame(rows, TEXTS)
+    got = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(-1 if r["doc_id"] is None else r["doc_id"] for r in got.collect()) == [-1, *range(20), 70]
