@@ -5,8 +5,8 @@ size that keep neighbours together, and a softmax classifier learns to tell the
 vector. Every vector of the table is then filed under its most probable partition, and a
 query visits its several most probable ones, where true cosines rank what it finds.
 
-Large partitions are filed in several pieces, so that no task holds more than a bounded number of
-vectors, and of exactly equal vectors only as many are filed as one answer can hold.
+Large partitions are filed in several pieces, and their queries come in several blocks that each meet every
+piece, so that no task holds more than a bounded number of vectors or queries, and of exactly equal vectors only as many are filed as one answer can hold.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from covergrid.session import cut_lineage
 SAMPLE = 8_192
 #: Vectors of a filed piece on average.
 PIECE_ROWS = 20_000
+#: Queries of a block on average.
+BLOCK_QUERIES = 20_000
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -149,11 +151,16 @@ def nearest_vectors(table: DataFrame, queries: Column, count: int = 5, parts: in
         "part", F.get("routes", F.lit(0))).select("vec_id", "vector", "part")
     sizes = filed.groupBy("part").agg(F.ceil(F.count("*") / PIECE_ROWS).cast("int").alias("pieces"))
     filed = filed.join(F.broadcast(sizes), "part").withColumn("piece", F.pmod(F.xxhash64("vec_id"), F.col("pieces")).cast("int"))
-    asked = (routed.where("asks").select("vec_id", "vector", F.explode("routes").alias("part")).join(F.broadcast(sizes), "part")
+    asked = routed.where("asks").select("vec_id", "vector", F.explode("routes").alias("part"))
+    blocks = asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("blocks"))
+    asked = (asked.join(F.broadcast(blocks), "part").join(F.broadcast(sizes), "part")
+             .withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.col("blocks")).cast("int"))
              .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))))
-    found = (asked.select("part", "piece", "vec_id", "vector").groupBy("part", "piece")
-             .cogroup(filed.select("part", "piece", "vec_id", "vector").toDF("part", "piece", "vec_id", "vector")
-                      .groupBy("part", "piece"))
+    filed = (filed.join(F.broadcast(blocks), "part")
+             .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    columns = ["part", "piece", "block", "vec_id", "vector"]
+    found = (asked.select(*columns).groupBy("part", "piece", "block")
+             .cogroup(filed.select(*columns).toDF(*columns).groupBy("part", "piece", "block"))
              .applyInArrow(_rank(count), "query_id long, vec_id long, score double")).distinct()
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)

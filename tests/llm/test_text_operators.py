@@ -164,6 +164,27 @@ def test_repeated_rows_take_no_place_among_the_nearest(spark):
     assert len(once) == 30 and once == twice
 
 
+def test_no_task_of_the_neighbour_search_meets_all_queries(spark, monkeypatch):
+    table = spark.createDataFrame(list(enumerate(np.random.default_rng(4).normal(size=(120, 8)).tolist())),
+                                  "vec_id long, embedding array<double>")
+    whole = sorted(map(tuple, nearest_vectors(table, F.lit(True)).collect()))
+    plain = neighbours._rank
+
+    def bounded(count):
+        rank = plain(count)
+
+        def checked(asked, filed):
+            assert len(asked) <= 60 and len(filed) <= 60
+            return rank(asked, filed)
+
+        return checked
+
+    monkeypatch.setattr(neighbours, "_rank", bounded)
+    monkeypatch.setattr(neighbours, "PIECE_ROWS", 30)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 30, raising=False)
+    assert sorted(map(tuple, nearest_vectors(table, F.lit(True)).collect())) == whole
+
+
 def test_language_model_counts_exactly_and_prefers_seen_order(spark):
     docs = spark.createDataFrame(odd_rows([(k, "One two three four " * 5, "s", "") for k in range(40)]), TEXTS)
     got = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") != 3).collect()}
