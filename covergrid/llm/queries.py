@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from covergrid.llm import personal_data, secrets
 from covergrid.llm.benchmark_leaks import benchmark_leaks
+from covergrid.llm.centroids import cluster_vectors
 from covergrid.llm.language_model import score_texts
 from covergrid.llm.neighbours import nearest_vectors
 from covergrid.llm.pieces import PieceModel, decoded, encode_texts
@@ -16,6 +17,8 @@ from covergrid.llm.quality import score_quality
 from covergrid.llm.shards import shuffle_to_shards
 from covergrid.llm.similar_texts import similar_texts
 from covergrid.llm.site_lines import remove_widespread_lines
+from covergrid.llm.source_terms import source_divergence
+from covergrid.llm.word_pieces import decoded_words, encode_words
 from covergrid.sources.tables import read_table
 
 
@@ -109,3 +112,25 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_texts(read_table(spark, folder, "documents"), _fold(7) != 2)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, how far it is from its centroid, and how tight the clusters are."""
+    found = cluster_vectors(read_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def document_word_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's word-piece ids, and the digest of the text that they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = encode_words(read_table(spark, folder, "documents").select("doc_id", "text"), path)
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        digest(F.array_join("token_ids", " ")).alias("ids_sha256"),
+                        digest(decoded_words(path, F.col("token_ids"))).alias("decoded_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the wording of each source is from the others of its language, and the terms that set it apart."""
+    return source_divergence(read_table(spark, folder, "documents"))
