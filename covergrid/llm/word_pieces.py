@@ -28,16 +28,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from covergrid.session import scratch_path
+from covergrid.session import cut_lineage, scratch_path
 
 #: Words that the lexicon holds, at most, and the bytes of the longest.
 LEXICON_WORDS, LONGEST_WORD = 100_000, 48
 #: Characters of text that are worked on at once (a longer text is worked on alone), and words that a worker remembers.
-TEXT_CHARS, REMEMBERED_WORDS = 1_000_000, 150_000
+TEXT_CHARS, REMEMBERED_WORDS = 1_000_000, 300_000
 
 #: Characters that were part of Unicode, with the same properties, long before either library.
 _SETTLED = re.compile("[\u0000-\u0557\u1e00-\u1eff\u2000-\u2063\u20a0-\u20b5\u2100-\u214d\u2190-\u23e7\u2500-\u269c"
                       "\u3041-\u3096\u30a0-\u30ff\u4e00-\u9fbb\uac00-\ud7a3\uff01-\uffbe]*")
+#: Levels into which the histogram of word counts cuts each doubling.
+COUNT_STEPS = 16
+#: Bytes from which a word's pairs are kept in a heap.
+LONG_WORD = 100
 _SETTINGS = {"normalizers": ["NFC", "Replace", "Lowercase"], "pretokenizers": ["Split", "ByteLevel"]}
 
 
@@ -48,6 +52,16 @@ def _byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)]
 
 
+def _settled_pattern(pattern: str) -> re.Pattern:
+    """A splitting pattern with its classes spelled out for settled characters, which Python's own module runs faster."""
+    settled = [c for c in map(chr, range(0x10000)) if _SETTLED.fullmatch(c)]
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        codes = np.array([ord(c) for c in settled if regex.match(name, c)])
+        runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+        pattern = pattern.replace(name, "".join(f"\\u{run[0]:04x}-\\u{run[-1]:04x}" for run in runs))
+    return re.compile(pattern)
+
+
 class Lexicon:
     """Words and their ids in one array of 32-bit numbers: an automaton, and the ids in the order of the words."""
 
@@ -137,7 +151,7 @@ class WordPieces:
         self.added = {token["content"]: token["id"] for token in about["added_tokens"]}
         names = {i: name for name, i in (ids | self.added).items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
-        self.pattern = regex.compile(steps[0]["pattern"]["Regex"])
+        self.pattern = _settled_pattern(steps[0]["pattern"]["Regex"])
         self.marks = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)")
         self.library = Tokenizer.from_str(definition)
         self.byte_of = {c: b for b, c in enumerate(_byte_characters())}
@@ -152,9 +166,10 @@ class WordPieces:
         return WordPieces, (self.definition,)
 
     def _plain_words(self, text: str) -> list[str]:
-        if _SETTLED.fullmatch(text):
-            # A capital sigma has one small form here, also at the end of a word.
-            return self.pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        # A capital sigma has one small form here, also at the end of a word.
+        plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        if _SETTLED.fullmatch(text) and _SETTLED.fullmatch(plain):
+            return self.pattern.findall(plain)
         split = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
         return [bytes(map(self.byte_of.__getitem__, word)).decode() for word, _ in split]
 
@@ -171,8 +186,24 @@ class WordPieces:
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word, by merging the neighbours of lowest rank, the first of them first."""
-        parts = [*map(self.inner.__getitem__, word), -1]
-        parts[-2] = self.last[word[-1]]
+        parts = [*map(self.inner.__getitem__, word[:-1]), self.last[word[-1]]]
+        if len(parts) >= LONG_WORD:
+            return self._merge_long(parts)
+        rank, never = self.ranks.get, len(self.merged_ids)
+        ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < never:
+            k = ranks.index(least)
+            parts[k : k + 2] = [self.merged_ids[least]]
+            del ranks[k]
+            if k:
+                ranks[k - 1] = rank((parts[k - 1], parts[k]), never)
+            if k < len(ranks):
+                ranks[k] = rank((parts[k], parts[k + 1]), never)
+        return parts
+
+    def _merge_long(self, parts: list[int]) -> list[int]:
+        """The same for a long word, without looking at all of its pairs for each merge."""
+        parts.append(-1)
         rank, after, before = self.ranks.get, list(range(1, len(parts) + 1)), list(range(-1, len(parts)))
         waiting = [(r, k) for k, pair in enumerate(zip(parts, parts[1:])) if (r := rank(pair)) is not None]
         heapq.heapify(waiting)
@@ -218,7 +249,10 @@ class WordPieces:
 
 
 def frequent_words(docs: DataFrame, pieces: WordPieces, most: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of all texts; words that occur once aren't frequent."""
+    """The most frequent words of all texts, up to ``most``; words that occur once aren't frequent.
+
+    A histogram of the counts tells from which count on there are few enough words, so only these reach the driver.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
@@ -230,8 +264,16 @@ def frequent_words(docs: DataFrame, pieces: WordPieces, most: int = LEXICON_WORD
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
     short = (F.octet_length("word") <= LONGEST_WORD) & ~F.startswith("word", F.lit("\n"))
-    counted = docs.select("text").mapInArrow(count, "word string, n long").where(short).groupBy("word").agg(F.sum("n").alias("n"))
-    return [row["word"] for row in counted.where("n > 1").orderBy(F.desc("n"), "word").limit(most).collect()]
+    counted = cut_lineage(docs.select("text").mapInArrow(count, "word string, n long").where(short)
+                          .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+                          .withColumn("level", F.floor(F.log2("n") * COUNT_STEPS).cast("int")))
+    least, total = 0, 0
+    for level, words in sorted(counted.groupBy("level").count().collect(), reverse=True):
+        total += words
+        if total > most:
+            least = level + 1
+            break
+    return [row["word"] for row in counted.where(F.col("level") >= least).orderBy(F.desc("n"), "word").collect()]
 
 
 def _hand_out(spark: SparkSession, data: bytes, name: str) -> str:

@@ -35,7 +35,7 @@ def odd_texts(count):
     """Made-up strings of characters that are hard to normalise or split."""
     rng = random.Random(2)
     parts = [*"abcde stmrelv'LL12\n\t_.,!?Σσéİßŉ٣½", "<|endoftext|>", "<|startoftext|>", "<|", "́", "\0", "漢字", "가", "😀",
-             "Ᲊ", "ɤ", "\x1c", "\x85", "​", "�"]
+             "Ᲊ", "ɤ", "Ⱥ", "α", "\u0313", "\x1c", "\x85", "​", "�"]
     return ["".join(rng.choices(parts, k=rng.randint(0, 50))) for _ in range(count)]
 
 
