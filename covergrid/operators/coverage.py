@@ -84,12 +84,10 @@ class Coverage:
     region. Properties are lazy DataFrames that share the join and centroids.
     """
 
-    def __init__(self, towers: DataFrame, tiles: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
-                 nearest_start_m: float | None = None):
+    def __init__(self, towers: DataFrame, tiles: DataFrame, cell_deg: float = DEFAULT_CELL_DEG):
         self.towers = prepare.normalize_radio(towers)
         self.tiles = tiles
         self.cell_deg = cell_deg
-        self.nearest_start_m = nearest_start_m
         self._nearest: dict[tuple, DataFrame] = {}
 
     @cached_property
@@ -111,7 +109,7 @@ class Coverage:
             return
         found = nearest_distance_by_group(
             self.centroids, self.towers, F.col(column), todo, key="tile_id", out="meters",
-            start_m=self.nearest_start_m, growth=4.0 if slack == 1.0 else 8.0, slack=slack)
+            slack=slack)
         for t in todo:
             self._nearest[(t,) + k] = found.where(F.col("group") == t).drop("group")
 

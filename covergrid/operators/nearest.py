@@ -1,37 +1,36 @@
 """Exact nearest-neighbour distance on the sphere, with no radius limit.
 
 Every origin needs the great-circle distance to its nearest candidate point,
-wherever that point is. Comparing every origin with every candidate does not
-scale, so the search runs in rounds over a 3-D grid:
-
-1. Candidate locations are deduplicated (a minimum can't change) and mapped to
-   unit vectors; so are origin locations.
-2. In a round with cube side ``h`` (a chord length on the unit sphere) each
-   candidate gets its cube and each pending origin probes its own cube and the
-   26 around it, through an ordinary equi-join on the cube key. Every origin
-   has its own ``h``, picked from the number of candidates around it, so dense
-   and sparse areas each start at a size that meets a few candidates.
-3. An origin is final when the best chord found is at most ``h``: any closer
-   point would differ by less than ``h`` on every axis and so lie in one of the
-   probed cubes. Other origins go on to the next round with a wider ``h``.
-   Once ``h`` reaches 2 (the sphere's diameter) every candidate is in range.
-
-Chords are monotonic in arc length, so poles and the antimeridian need no
-special case. Each round's state is checkpointed to keep lineage short.
+wherever that point is. Candidate locations are deduplicated (a minimum can't
+change) and mapped to unit vectors, and so are origin locations. Chords are
+monotonic in arc length, so poles and the antimeridian need no special case.
+Two searches share the work:
+
+1. **Near.** An origin with candidates around it gets a cube side ``h`` (a chord
+   length) at which a few of them fall in reach, and probes its own cube and the 26
+   around it through an equi-join on the cube. It is final when the best chord
+   is at most ``h``: any closer point would differ by less than ``h`` on every axis
+   and so lie in one of the probed cubes.
+2. **Far.** All other origins descend a hierarchy of cubes, each split into
+   smaller ones, that holds only cubes with candidates. A cube knows the bounds of its
+   candidates and one of them. On every level an origin measures that one, and goes on
+   only into cubes whose bounds begin nearer than the best candidate so far. The
+   cubes that are left form a thin front, however many candidates lie behind it, so the
+   work grows with the number of origins and not with the product of both sides.
+
 With ``slack > 1`` the search may stop at a point whose distance is at most
-``slack`` times the true minimum, which saves rounds.
+``slack`` times the true minimum, which ends it sooner.
 """
 
 from __future__ import annotations
 
-import math
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covergrid.functions import geometry as G
-from covergrid.session import cut_lineage
+from covergrid.session import cut_lineage, scratch_path, spread
 
 _OFFSETS = list(product((-1, 0, 1), repeat=3))
 
@@ -57,118 +56,149 @@ def _cube(df: DataFrame, h: float, prefix: str) -> DataFrame:
               .withColumn("_gz", F.floor(F.col(f"{prefix}uz") / h)))
 
 
-# Smallest cube side (as an arc length) and the side used to gauge density.
+# Smallest cube side (as an arc length), the side used to gauge density, and the widest side of a near probe.
 _MIN_SIDE_M = 25.0
 _DENSITY_SIDE_M = 4000.0
-# Sites a first probe should expect to meet in its 27 cubes.
+_WIDEST_SIDE_M = 16000.0
+# Sites a near probe should expect to meet in its 27 cubes.
 _TARGET_SITES = 64.0
+# The hierarchy's whole cube, into how many parts each side is cut on the next level, and the number of levels.
+_ROOT_SIDE = 2.0 + 1e-6
+_SPLIT = 8
+_LEVELS = 5
+_ORIGIN = ["_grp", "o_lon", "o_lat"]
 
 
 def _level_sides() -> list[float]:
     sides = [G.chord_for_metres(_MIN_SIDE_M)]
-    while sides[-1] < 2.0:
-        sides.append(min(2.0, sides[-1] * 2.0))
+    while sides[-1] < G.chord_for_metres(_WIDEST_SIDE_M):
+        sides.append(sides[-1] * 2.0)
     return sides
 
 
-def _start_levels(locs: DataFrame, pts: DataFrame, sides: list[float], start_m: float | None) -> DataFrame:
-    """Each origin's first cube level, from the number of sites around it.
+def _chord() -> Column:
+    return F.sqrt(F.pow(F.col("o_ux") - F.col("s_ux"), 2) + F.pow(F.col("o_uy") - F.col("s_uy"), 2)
+                  + F.pow(F.col("o_uz") - F.col("s_uz"), 2))
+
+
+def _within(chord: Column, other: Column | float, slack: float) -> Column:
+    """Whether an arc is surely no longer than ``slack`` times another, both given by their chords."""
+    if slack == 1.0:
+        return chord <= other * (1.0 - _MARGIN)
+    arc = lambda c: F.asin(F.least(F.lit(1.0), c / 2.0))
+    return arc(chord) <= arc(other) * (slack * (1.0 - _MARGIN))
+
+
+def _metres() -> Column:
+    return G.haversine_m(F.col("o_lon"), F.col("o_lat"), F.col("s_lon"), F.col("s_lat"))
+
+
+def _with_levels(locs: DataFrame, pts: DataFrame, sides: list[float]) -> DataFrame:
+    """Each origin's cube level for the near search, from the number of sites around it; NULL without any.
 
     Sites are counted per cube of ``_DENSITY_SIDE_M`` (a partial aggregation);
     each origin sums the counts of its 27 neighbouring cubes and picks the cube
-    side at which about ``_TARGET_SITES`` sites fall in its first probe. Dense
-    areas start small, sparse ones start wide, so neither pays for the other.
+    side at which about ``_TARGET_SITES`` sites fall in its probe.
     """
-    if start_m is not None:
-        first = min(range(len(sides)), key=lambda i: abs(sides[i] - G.chord_for_metres(start_m)))
-        return locs.withColumn("_lvl", F.lit(first))
     c0 = G.chord_for_metres(_DENSITY_SIDE_M)
     counts = _cube(pts, c0, "s_").groupBy("_grp", "_gx", "_gy", "_gz").agg(F.count(F.lit(1)).alias("_n"))
-    probe = (_cube(locs.select("_grp", "o_lon", "o_lat", "o_ux", "o_uy", "o_uz"), c0, "o_")
+    probe = (_cube(locs.select(*_ORIGIN, "o_ux", "o_uy", "o_uz"), c0, "o_")
              .withColumn("_d", F.explode(_neighbours()))
-             .select("_grp", "o_lon", "o_lat", (F.col("_gx") + F.col("_d.dx")).alias("_gx"),
+             .select(*_ORIGIN, (F.col("_gx") + F.col("_d.dx")).alias("_gx"),
                      (F.col("_gy") + F.col("_d.dy")).alias("_gy"), (F.col("_gz") + F.col("_d.dz")).alias("_gz")))
-    around = probe.join(counts, on=["_grp", "_gx", "_gy", "_gz"], how="inner").groupBy(
-        "_grp", "o_lon", "o_lat").agg(F.sum("_n").alias("_n"))
+    around = probe.join(counts, on=["_grp", "_gx", "_gy", "_gz"], how="inner").groupBy(*_ORIGIN).agg(
+        F.sum("_n").alias("_n"))
     # Sites spread over about nine cubes of side c0 on the surface.
     target = F.lit(3.0 * c0) * F.sqrt(F.lit(_TARGET_SITES) / F.col("_n"))
     level = F.ceil(F.log2(F.greatest(target, F.lit(sides[0])) / F.lit(sides[0])))
-    wide = min(len(sides) - 1, max(i for i, v in enumerate(sides) if v <= 4.0 * c0) + 1)
-    chosen = F.when(F.col("_n").isNull(), F.lit(wide)).otherwise(F.least(level, F.lit(wide)))
-    return locs.join(around, on=["_grp", "o_lon", "o_lat"], how="left").withColumn(
-        "_lvl", chosen.cast("int")).drop("_n")
+    return locs.join(around, on=_ORIGIN, how="left").withColumn(
+        "_lvl", F.least(level, F.lit(len(sides) - 1)).cast("int")).drop("_n")
+
+
+def _near(pending: DataFrame, pts: DataFrame, sides: list[float], slack: float) -> DataFrame:
+    """Best site in reach of each origin's probe, and whether it is final."""
+    levels = [r[0] for r in pending.select("_lvl").where("_lvl IS NOT NULL").distinct().collect()]
+    side = F.element_at(F.array(*[F.lit(v) for v in sides]), F.col("_lvl") + 1)
+    cube = lambda prefix: [F.floor(F.col(f"{prefix}u{axis}") / side).alias(f"_g{axis}") for axis in "xyz"]
+    keyed = pts.withColumn("_lvl", F.explode(F.lit(levels).cast("array<int>"))).select("*", *cube("s_"))
+    probe = (spread(pending).where("_lvl IS NOT NULL").select("*", *cube("o_")).withColumn("_d", F.explode(_neighbours()))
+             .withColumns({f"_g{axis}": F.col(f"_g{axis}") + F.col(f"_d.d{axis}") for axis in "xyz"}).drop("_d"))
+    pairs = probe.join(keyed, on=["_grp", "_lvl", "_gx", "_gy", "_gz"], how="inner")
+    best = pairs.groupBy(*_ORIGIN, "_lvl").agg(F.min(_chord()).alias("chord"), F.min(_metres()).alias("meters"))
+    return best.select(*_ORIGIN, "chord", "meters", _within(F.col("chord"), side, slack).alias("final"))
+
+
+def _write_hierarchy(pts: DataFrame) -> DataFrame:
+    """Every cube with sites on each level: its parent, its number of sites, their bounds, and one of them."""
+    side = F.lit(_ROOT_SIDE) / F.pow(F.lit(float(_SPLIT)), F.col("level"))
+    cubes = pts.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(_LEVELS)))).groupBy(
+        "_grp", "level", *[F.floor((F.col(f"s_u{a}") + 1.0) / side).alias(f"_g{a}") for a in "xyz"]).agg(
+        F.count(F.lit(1)).alias("sites"), F.min(F.struct("s_lon", "s_lat", "s_ux", "s_uy", "s_uz")).alias("one"),
+        *[f(f"s_u{a}").alias(f"{name}_{a}") for a in "xyz" for name, f in (("low", F.min), ("high", F.max))])
+    path = scratch_path(pts.sparkSession, "candidate_cubes")
+    cubes.select("*", *[F.floor(F.col(f"_g{a}") / _SPLIT).alias(f"_p{a}") for a in "xyz"]).write.partitionBy("level").parquet(path)
+    return pts.sparkSession.read.parquet(path)
+
+
+def _far(pending: DataFrame, pts: DataFrame, slack: float) -> DataFrame:
+    """Distance from each origin, however far its nearest site is, by descent through the hierarchy.
+
+    ``pending`` has ``chord`` and ``meters`` of the best site known so far, or NULL.
+    """
+    cubes = _write_hierarchy(pts)
+    located = [*_ORIGIN, "o_ux", "o_uy", "o_uz"]
+    parent, cube = ["_px", "_py", "_pz"], ["_gx", "_gy", "_gz"]
+    begins = F.sqrt(sum(F.pow(F.greatest(F.col(f"low_{a}") - F.col(f"o_u{a}"), F.col(f"o_u{a}") - F.col(f"high_{a}"), F.lit(0.0)), 2)
+                        for a in "xyz"))
+    nearer = lambda begin: ~_within(F.col("best.chord"), begin, slack)
+    front = pending.select(*located, F.struct("chord", "meters").alias("best"), *[F.lit(0).cast("long").alias(c) for c in parent])
+    done: list[DataFrame] = []
+    for level in range(1, _LEVELS + 1):
+        inner = front.join(cubes.where(F.col("level") == level), on=["_grp", *parent]).where(
+            F.col("best.chord").isNull() | nearer(begins))
+        one = inner.select(*located, "best", "sites", *cube, begins.alias("begins"), *[F.col(f"one.{c}") for c in pts.columns if c != "_grp"])
+        found = one.groupBy(*located).agg(
+            F.min(F.struct(_chord().alias("chord"), _metres().alias("meters"))).alias("one"), F.first("best").alias("best"),
+            F.collect_list(F.when(F.col("sites") > 1, F.struct("begins", *cube))).alias("cubes"))
+        better = F.when(F.col("best.chord") <= F.col("one.chord"), F.col("best")).otherwise(F.col("one"))
+        # Cubes of one site are settled; of the others, those that begin nearer than the best site go on.
+        step = found.select(*located, better.alias("best"), "cubes").select(
+            *located, "best", F.filter("cubes", lambda c: nearer(c["begins"])).alias("cubes"))
+        step = cut_lineage(step)
+        done.append(step.select(*_ORIGIN, "best.chord", "best.meters"))
+        front = step.select(*located, "best", F.explode("cubes").alias("cube")).select(
+            *located, "best", *[F.col(f"cube.{c}").alias(p) for c, p in zip(cube, parent)])
+        if front.isEmpty():
+            break
+    else:
+        side = _ROOT_SIDE / _SPLIT**_LEVELS
+        keyed = pts.select("*", *[F.floor((F.col(f"s_u{a}") + 1.0) / side).alias(f"_p{a}") for a in "xyz"])
+        done.append(front.join(keyed, on=["_grp", *parent]).select(*_ORIGIN, _chord().alias("chord"), _metres().alias("meters")))
+    found = pending.select(*_ORIGIN, "chord", "meters").where("chord IS NOT NULL")
+    for part in done:
+        found = found.unionByName(part)
+    return found.groupBy(*_ORIGIN).agg(F.min("meters").alias("meters"))
 
 
-def nearest_site_distance(
-    origins: DataFrame,
-    sites: DataFrame,
-    start_m: float | None = None,
-    growth: float = 4.0,
-    slack: float = 1.0,
-) -> DataFrame:
+def nearest_site_distance(origins: DataFrame, sites: DataFrame, slack: float = 1.0) -> DataFrame:
     """Minimum distance in metres from each distinct origin location to a site of its group.
 
     ``origins`` has ``_grp, o_lon, o_lat`` and ``sites`` has ``_grp, s_lon,
-    s_lat``; coordinates must be non-NULL and every origin group must have
-    sites. Several groups (say, technologies) share one search and its rounds.
-    Returns ``_grp, o_lon, o_lat, meters``. Each origin starts at its own cube level
-    (``_start_levels``) unless ``start_m`` fixes one for all, and moves
-    ``growth`` times wider each round it stays unresolved.
+    s_lat``; coordinates must be non-NULL, sites distinct, and every origin group must have
+    sites. Several groups (say, technologies) share one search.
+    Returns ``_grp, o_lon, o_lat, meters``.
     """
     sides = _level_sides()
-    top = len(sides) - 1
-    step = max(1, round(math.log2(growth)))
-    side_of = F.element_at(F.array(*[F.lit(v) for v in sides]), F.col("_lvl") + 1)
-
-    locs = _with_unit(origins.select("_grp", "o_lon", "o_lat").distinct(), "o_lon", "o_lat")
-    locs = locs.select("_grp", "o_lon", "o_lat", F.col("ux").alias("o_ux"), F.col("uy").alias("o_uy"),
-                       F.col("uz").alias("o_uz"))
+    locs = _with_unit(origins.select(*_ORIGIN).distinct(), "o_lon", "o_lat")
+    locs = locs.select(*_ORIGIN, *[F.col(f"u{a}").alias(f"o_u{a}") for a in "xyz"])
     pts = _with_unit(sites.select("_grp", "s_lon", "s_lat"), "s_lon", "s_lat")
-    pts = pts.select("_grp", "s_lon", "s_lat", F.col("ux").alias("s_ux"), F.col("uy").alias("s_uy"),
-                     F.col("uz").alias("s_uz"))
+    pts = pts.select("_grp", "s_lon", "s_lat", *[F.col(f"u{a}").alias(f"s_u{a}") for a in "xyz"])
 
-    pending = cut_lineage(_start_levels(locs, pts, sides, start_m))
-    remaining = pending.count()
-    done: list[DataFrame] = []
-    while remaining:
-        levels = sorted(r[0] for r in pending.select("_lvl").distinct().collect())
-        keyed = None
-        for lvl in levels:
-            part = _cube(pts, sides[lvl], "s_").withColumn("_lvl", F.lit(lvl))
-            keyed = part if keyed is None else keyed.unionByName(part)
-        side = side_of
-        probe = (pending.withColumn("_gx", F.floor(F.col("o_ux") / side))
-                 .withColumn("_gy", F.floor(F.col("o_uy") / side))
-                 .withColumn("_gz", F.floor(F.col("o_uz") / side))
-                 .withColumn("_n", F.explode(_neighbours()))
-                 .withColumn("_gx", F.col("_gx") + F.col("_n.dx"))
-                 .withColumn("_gy", F.col("_gy") + F.col("_n.dy"))
-                 .withColumn("_gz", F.col("_gz") + F.col("_n.dz"))
-                 .drop("_n"))
-        pairs = probe.join(keyed, on=["_grp", "_lvl", "_gx", "_gy", "_gz"], how="inner")
-        chord = F.sqrt(F.pow(F.col("o_ux") - F.col("s_ux"), 2) + F.pow(F.col("o_uy") - F.col("s_uy"), 2)
-                       + F.pow(F.col("o_uz") - F.col("s_uz"), 2))
-        metres = G.haversine_m(F.col("o_lon"), F.col("o_lat"), F.col("s_lon"), F.col("s_lat"))
-        best = pairs.groupBy("_grp", "o_lon", "o_lat", "_lvl").agg(F.min(chord).alias("chord"),
-                                                           F.min(metres).alias("meters"))
-        reach = side_of * (1.0 - _MARGIN)
-        ok = (F.col("_lvl") >= top) | (F.col("chord") <= reach)
-        if slack > 1.0:
-            bound = F.lit(2.0 * G.EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), reach / 2.0))
-            ok = ok | (F.col("meters") <= F.lit(slack) * bound)
-        resolved = cut_lineage(best.where(ok).select("_grp", "o_lon", "o_lat", "meters"))
-        done.append(resolved)
-        remaining -= resolved.count()
-        if not remaining:
-            break
-        pending = cut_lineage(pending.join(resolved, on=["_grp", "o_lon", "o_lat"], how="left_anti")
-                              .withColumn("_lvl", F.least(F.col("_lvl") + step, F.lit(top))))
-    if not done:
-        return origins.sparkSession.createDataFrame([], "_grp string, o_lon double, o_lat double, meters double")
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out
+    pending = cut_lineage(_with_levels(locs, pts, sides))
+    near = cut_lineage(_near(pending, pts, sides, slack))
+    final = near.where("final").select(*_ORIGIN, "meters")
+    rest = cut_lineage(pending.drop("_lvl").join(near, on=_ORIGIN, how="left").where("NOT coalesce(final, false)").drop("final"))
+    return final if rest.isEmpty() else final.unionByName(_far(rest, pts, slack))
 
 
 def nearest_distance_by_group(
@@ -180,8 +210,6 @@ def nearest_distance_by_group(
     origin_lon: str = "centroid_lon",
     origin_lat: str = "centroid_lat",
     out: str = "meters",
-    start_m: float | None = None,
-    growth: float = 4.0,
     slack: float = 1.0,
 ) -> DataFrame:
     """``key, group, out``: distance from every origin to the nearest candidate of each group.
@@ -214,7 +242,7 @@ def nearest_distance_by_group(
         grp = F.explode(F.array(*[F.lit(g) for g in searched])).alias("_grp")
         located = origins.where(F.col(origin_lon).isNotNull() & F.col(origin_lat).isNotNull()).select(
             grp, F.col(origin_lon).alias("o_lon"), F.col(origin_lat).alias("o_lat"))
-        best = nearest_site_distance(located, sites, start_m, growth, slack)
+        best = nearest_site_distance(located, sites, slack)
         rows = origins.select(key, F.col(origin_lon).alias("o_lon"), F.col(origin_lat).alias("o_lat"), grp)
         joined = rows.join(best, on=["_grp", "o_lon", "o_lat"], how="left")
         parts.append(joined.select(key, F.col("_grp").alias("group"), F.col("meters").alias(out)))
@@ -231,8 +259,6 @@ def nearest_distance(
     origin_lon: str = "centroid_lon",
     origin_lat: str = "centroid_lat",
     out: str = "meters",
-    start_m: float | None = None,
-    growth: float = 4.0,
     slack: float = 1.0,
 ) -> DataFrame:
     """Distance from every origin row to the nearest candidate point.
@@ -242,5 +268,5 @@ def nearest_distance(
     every origin row gets the minimum haversine distance in metres.
     """
     res = nearest_distance_by_group(origins, candidates, F.lit("all"), ["all"], key, origin_lon, origin_lat,
-                                    out, start_m, growth, slack)
+                                    out, slack)
     return res.drop("group")

@@ -75,3 +75,9 @@ def cut_lineage(df):
     """Eagerly materialise a DataFrame into the shared checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """``df`` in at least as many partitions as there are cores, for small inputs of heavy work."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)

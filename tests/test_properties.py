@@ -8,9 +8,10 @@ import random
 import pytest
 
 from covergrid.functions import geometry as G
-from covergrid.operators import prepare
+from covergrid.operators import nearest, prepare
 from covergrid.operators.nearest import nearest_distance
 from covergrid.operators.spatial_join import spatial_join
+from covergrid.session import cut_lineage
 
 
 def _haversine(lon1, lat1, lon2, lat2, r=G.EARTH_RADIUS_M):
@@ -67,7 +68,7 @@ def test_nearest_equals_brute_force_across_the_antimeridian(spark):
     sites += [(-179.95, 0.01), (sites[0][0], sites[0][1]), (None, 5.0)]
     odf = spark.createDataFrame(origins, "tile_id bigint, centroid_lon double, centroid_lat double")
     sdf = spark.createDataFrame(sites, "lon double, lat double")
-    got = {r.tile_id: r.meters for r in nearest_distance(odf, sdf, start_m=500.0).collect()}
+    got = {r.tile_id: r.meters for r in nearest_distance(odf, sdf).collect()}
     for tid, lon, lat in origins:
         if lon is None:
             assert got[tid] is None
@@ -76,6 +77,38 @@ def test_nearest_equals_brute_force_across_the_antimeridian(spark):
         assert got[tid] == pytest.approx(want, rel=1e-9, abs=1e-6)
 
 
+def _nearest_matches(spark, origins, sites, slack=1.0):
+    odf = spark.createDataFrame([(i, *o) for i, o in enumerate(origins)], "tile_id bigint, centroid_lon double, centroid_lat double")
+    sdf = spark.createDataFrame(sites, "lon double, lat double")
+    got = {r.tile_id: r.meters for r in nearest_distance(odf, sdf, slack=slack).collect()}
+    assert len(got) == len(origins)
+    for i, (lon, lat) in enumerate(origins):
+        want = min(_haversine(lon, lat, *site) for site in sites)
+        assert want - 1e-6 <= got[i] <= slack * want + 1e-6
+
+
+@pytest.mark.parametrize("levels", [2, 5])
+@pytest.mark.parametrize("slack", [1.0, 1.01])
+def test_nearest_equals_brute_force_when_all_sites_are_far(spark, monkeypatch, levels, slack):
+    """Origins an ocean away from a dense block, next to one, and at the poles; with few levels, cubes stay full of sites."""
+    monkeypatch.setattr(nearest, "_LEVELS", levels)
+    rnd = random.Random(5)
+    block = lambda n, lon, lat: [(round(rnd.uniform(lon, lon + 1), 4), round(rnd.uniform(lat, lat + 1), 4)) for _ in range(n)]
+    origins = block(40, 60, 0) + block(20, 1.2, 0) + [(0.0, 90.0), (12.0, -90.0), (-179.9, 5.0), (-179.0, 0.5)]
+    _nearest_matches(spark, origins, block(400, 0, 0) + [(170.0, 60.0), (90.0, -89.0)], slack)
+
+
+def test_far_search_visits_few_cubes(spark, monkeypatch):
+    """The rows that a level keeps grow with the origins, not with the sites behind the nearest ones."""
+    sizes = []
+    monkeypatch.setattr(nearest, "cut_lineage", lambda df: (lambda kept: sizes.append(
+        kept.selectExpr("sum(size(cubes)) AS n").first()["n"] if "cubes" in kept.columns else 0) or kept)(cut_lineage(df)))
+    rnd = random.Random(6)
+    origins = [(60 + rnd.random(), rnd.random()) for _ in range(50)]
+    _nearest_matches(spark, origins, [(rnd.random(), rnd.random()) for _ in range(5000)])
+    assert 0 < max(sizes) < 50 * 100
+
+
 def test_nearest_without_candidates_or_points(spark):
     odf = spark.createDataFrame([(1, 0.0, 0.0)], "tile_id bigint, centroid_lon double, centroid_lat double")
     none = spark.createDataFrame([], "lon double, lat double")
@@ -90,7 +123,7 @@ def test_approximate_nearest_stays_within_slack(spark):
     sites = [(rnd.uniform(-61, -58), rnd.uniform(12, 15)) for _ in range(200)]
     odf = spark.createDataFrame(origins, "tile_id bigint, centroid_lon double, centroid_lat double")
     sdf = spark.createDataFrame(sites, "lon double, lat double")
-    got = {r.tile_id: r.meters for r in nearest_distance(odf, sdf, slack=1.01, growth=8.0).collect()}
+    got = {r.tile_id: r.meters for r in nearest_distance(odf, sdf, slack=1.01).collect()}
     for tid, lon, lat in origins:
         exact = min(_haversine(lon, lat, s[0], s[1]) for s in sites)
         assert exact - 1e-6 <= got[tid] <= 1.01 * exact + 1e-6
