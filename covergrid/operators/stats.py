@@ -81,3 +81,20 @@ def speed_model(table: DataFrame, holdout_mod: int = 5, reg_param: float = 0.1)
                              elasticNetParam=0.0, standardization=True).fit(train)
     scored = model.transform(data)
     return scored.select("tile_id", F.exp(F.col("prediction")).alias("predicted_kbps"), "holdout")
+
+
+def quarter_change(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Speeds and tests per ``quadkey`` in two quarters, and the change of the speeds in per cent.
+
+    A row that was imported again, alike in all but its serial ``ogc_fid``, counts once. A tile that a quarter lacks has NULL there.
+    """
+    sides = []
+    for quarter, tiles in (("q1", first), ("q2", second)):
+        once = tiles.dropDuplicates([c for c in tiles.columns if c != "ogc_fid"])
+        sides.append(once.groupBy("quadkey").agg(
+            F.avg("avg_d_kbps").alias(f"download_{quarter}"), F.avg("avg_u_kbps").alias(f"upload_{quarter}"),
+            F.sum("tests").alias(f"tests_{quarter}")))
+    change = lambda name: F.try_divide(100.0 * (F.col(f"{name}_q2") - F.col(f"{name}_q1")), F.col(f"{name}_q1"))
+    return sides[0].join(sides[1], "quadkey", "full").select(
+        "quadkey", *[column for name in ("download", "upload") for column in
+                     (F.col(f"{name}_q1"), F.col(f"{name}_q2"), change(name).alias(f"{name}_change_pct"))], "tests_q1", "tests_q2")

@@ -1,8 +1,8 @@
 """Named jobs over a folder of coverage tables.
 
 Each job takes ``(spark, folder)``, reads the tables it needs from
-``<folder>/<table>.parquet`` and returns a lazy DataFrame. Distances are
-rounded to centimetres so that results are stable across engines.
+``<folder>/<table>.parquet`` and returns a lazy DataFrame. Jobs that publish
+a table or export a file write it under the session's shared folder.
 """
 
 from __future__ import annotations
@@ -17,15 +17,6 @@ from covergrid.session import checkpoint_root, cut_lineage
 from covergrid.sources import files
 from covergrid.sources import tables as T
 
-DISTANCE_DECIMALS = 2
-
-
-def _round_distances(df: DataFrame) -> DataFrame:
-    cols = [F.round(F.col(c), DISTANCE_DECIMALS).alias(c) if c.startswith("meters") else F.col(c)
-            for c in df.columns]
-    return df.select(*cols)
-
-
 # Tile columns the per-tile analysis reads besides the polygon.
 ANALYSIS_TILE_COLUMNS = ["avg_d_kbps", "avg_u_kbps"]
 
@@ -46,6 +37,10 @@ def _published(df: DataFrame, name: str) -> DataFrame:
     return spark.table(f"coverage.{name}")
 
 
+def _export_path(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_root(spark)}/exports/{name}"
+
+
 def towers_per_tile(spark: SparkSession, folder: str) -> DataFrame:
     """Cells inside or on the boundary of each region tile, with its speeds."""
     return _published(coverage(spark, folder).towers_per_tile(), "towers_per_tile")
@@ -83,23 +78,23 @@ def tile_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_lte_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(_round_distances(coverage(spark, folder).nearest_named("LTE")), "nearest_lte_distance")
+    return _published(coverage(spark, folder).nearest_named("LTE"), "nearest_lte_distance")
 
 
 def nearest_5g_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(_round_distances(coverage(spark, folder).nearest_named("5G")), "nearest_5g_distance")
+    return _published(coverage(spark, folder).nearest_named("5G"), "nearest_5g_distance")
 
 
 def nearest_lte_distance_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return _round_distances(coverage(spark, folder).nearest_named("LTE", column="radio"))
+    return coverage(spark, folder).nearest_named("LTE", column="radio")
 
 
 def tile_lte_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(_round_distances(coverage(spark, folder).tile_summary("LTE")), "tile_lte_summary")
+    return _published(coverage(spark, folder).tile_summary("LTE"), "tile_lte_summary")
 
 
 def tile_5g_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(_round_distances(coverage(spark, folder).tile_summary("5G")), "tile_5g_summary")
+    return _published(coverage(spark, folder).tile_summary("5G"), "tile_5g_summary")
 
 
 def speed_vs_lte_distance(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,18 +102,18 @@ def speed_vs_lte_distance(spark: SparkSession, folder: str) -> DataFrame:
     cov = coverage(spark, folder)
     dist = cov.nearest_named("LTE", column="radio")
     out = cov.tiles.select("tile_id", "avg_d_kbps").join(dist, on="tile_id", how="left")
-    return _published(_round_distances(out.select("tile_id", "meters_to_nearest_lte", "avg_d_kbps")), "speed_vs_distance")
+    return _published(out.select("tile_id", "meters_to_nearest_lte", "avg_d_kbps"), "speed_vs_distance")
 
 
 def coverage_etl_run(spark: SparkSession, folder: str) -> DataFrame:
     """The deployed analysis as one table: counts, speeds and LTE/5G distances per region tile."""
-    return _round_distances(coverage(spark, folder).run_table())
+    return coverage(spark, folder).run_table()
 
 
 def tiles_without_towers(spark: SparkSession, folder: str) -> DataFrame:
     cov = coverage(spark, folder)
     empty = cov.counts.where(F.col("towers_all") == 0).select("tile_id", "avg_download_kbps")
-    return _round_distances(empty.join(cov.nearest_named("LTE"), on="tile_id", how="left"))
+    return empty.join(cov.nearest_named("LTE"), on="tile_id", how="left")
 
 
 def tile_tower_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,11 +202,11 @@ def tile_layer_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tile_layer_lte(spark: SparkSession, folder: str) -> DataFrame:
-    return _round_distances(_layer(coverage(spark, folder), "lte"))
+    return _layer(coverage(spark, folder), "lte")
 
 
 def tile_layer_5g(spark: SparkSession, folder: str) -> DataFrame:
-    return _round_distances(_layer(coverage(spark, folder), "5g"))
+    return _layer(coverage(spark, folder), "5g")
 
 
 def tile_choropleth_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,23 +242,35 @@ def layer_qa_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geojson_layer_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The Feature JSON of every tile of the three layers."""
-    from covergrid.sources.geojson import polygon_feature
+    """Write the three tile layers as GeoJSON; returns the Feature JSON of every tile."""
+    from covergrid.sources.geojson import polygon_feature, write_feature_collections
 
     parts = []
     for name, df in _layers(coverage(spark, folder)).items():
-        df = _round_distances(df)
-        parts.append(df.select(F.lit(name).alias("layer"), "tile_id", polygon_feature(df).alias("feature")))
+        part = cut_lineage(df.select(F.lit(name).alias("layer"), "tile_id", polygon_feature(df).alias("feature")))
+        file_name = "towers_per_tile" if name == "all" else f"towers_per_tile_{name}"
+        write_feature_collections(part, _export_path(spark, f"{file_name}.geojson"), key="tile_id")
+        parts.append(part)
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def tower_point_layer_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Every cell row as a point feature's coordinates and raw radio label."""
+def tower_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates and raw radio label of every cell row; no coordinates unless both are there."""
     cells = T.cell_towers(spark, folder)
     both = F.col("lon").isNotNull() & F.col("lat").isNotNull()
     return cells.select(F.when(both, F.col("lon")).alias("lon"), F.when(both, F.col("lat")).alias("lat"), "radio")
 
 
+def tower_point_layer_export(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """Write every cell row as a GeoJSON point feature; returns the features' coordinates and labels."""
+    from covergrid.sources.geojson import point_feature, write_feature_collections
+
+    points = tower_points(spark, folder)
+    numbered = points.select(point_feature(points).alias("feature"), F.monotonically_increasing_id().alias("row"))
+    write_feature_collections(numbered, _export_path(spark, "towers_points.geojson"), shards, key="row")
+    return points
+
+
 def geojson_features_read(spark: SparkSession, folder: str) -> DataFrame:
     from covergrid.sources.geojson import features_from_bodies
 
@@ -285,7 +292,7 @@ def heat_density_grid(spark: SparkSession, folder: str) -> DataFrame:
 def tower_heat_density(spark: SparkSession, folder: str) -> DataFrame:
     from covergrid.operators.layers import heat_cells
 
-    return heat_cells(tower_point_layer_export(spark, folder), weight=None)
+    return heat_cells(tower_points(spark, folder), weight=None)
 
 
 def vector_tile_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,13 +337,17 @@ def input_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_tower_extract(spark: SparkSession, folder: str, mcc: str = "342") -> DataFrame:
-    """One country's rows of the global cell dump, every column unchanged as text."""
-    return prepare.filter_mcc(T.cell_dump(spark, folder), mcc)
+    """Write one country's rows of the global cell dump as CSV, every column unchanged as text; returns them."""
+    cells = prepare.filter_mcc(T.cell_dump(spark, folder), mcc)
+    files.write_csv(cells, _export_path(spark, f"cells_{mcc}.csv"))
+    return cells
 
 
 def country_tile_extract(spark: SparkSession, folder: str, name: str = "Coral Isles", iso: str = "XC") -> DataFrame:
-    """One country's speed tiles by the first country column present."""
-    return prepare.filter_country(T.speed_tiles(spark, folder), name, iso)
+    """Write one country's speed tiles, by the first country column present, as Parquet; returns what was written."""
+    path = _export_path(spark, f"tiles_{iso}.parquet")
+    files.write_parquet(prepare.filter_country(T.speed_tiles(spark, folder), name, iso), path)
+    return spark.read.parquet(path)
 
 
 def study_region(spark: SparkSession, folder: str, region_id: int) -> tuple[DataFrame, prepare.BBox]:
@@ -367,10 +378,12 @@ def crawl_page_plan(spark: SparkSession, folder: str, region_id: int = 1, step:
 
 
 def crawl_pages_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Cell rows of every good crawled page, duplicates kept."""
+    """Write the cell rows of every good crawled page as CSV, duplicates kept, and the bad pages apart; returns the rows."""
     from covergrid.sources.pages import merge_pages
 
-    cells, _ = merge_pages(T.api_pages(spark, folder))
+    cells, bad = merge_pages(T.api_pages(spark, folder))
+    files.write_csv(files.towers_for_csv(cells), _export_path(spark, "crawled_cells.csv"))
+    files.write_parquet(bad, _export_path(spark, "crawled_bad_pages.parquet"))
     return cells
 
 
@@ -393,7 +406,7 @@ def multi_region_coverage(spark: SparkSession, folder: str) -> DataFrame:
     covered = tiles.join(member.select("tile_id").distinct(), on="tile_id", how="left_semi")
     table = Coverage(T.cell_towers(spark, folder), covered).run_table()
     out = member.join(table, on="tile_id", how="inner")
-    return _round_distances(out.select("region_id", *table.columns))
+    return out.select("region_id", *table.columns)
 
 
 def region_speed_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -489,3 +502,86 @@ def tile_ingest_once(spark: SparkSession, folder: str) -> DataFrame:
     if (first, second) != ("loaded", "exists"):
         raise RuntimeError(f"unexpected ingest outcome: {first}, {second}")
     return spark.table(target)
+
+
+def _synced_cells(spark: SparkSession, folder: str, mcc: int) -> tuple[DataFrame, DataFrame]:
+    """The cell table after a sync with the crawled pages, and the pages set aside."""
+    from covergrid.operators.sync import sync_cells
+    from covergrid.sources.pages import merge_pages
+
+    crawled, bad = merge_pages(T.api_pages(spark, folder))
+    return sync_cells(T.cell_towers(spark, folder), crawled, mcc), bad
+
+
+def tower_table_sync(spark: SparkSession, folder: str, mcc: int = 342) -> DataFrame:
+    """The cell table with one country's crawled cells renewed and new ones added, published with the bad pages."""
+    from covergrid.sources.releases import ReleaseStore
+
+    store = ReleaseStore(spark, f"{checkpoint_root(spark)}/cells")
+    cells, bad = _synced_cells(spark, folder, mcc)
+    with store.next_release() as release:
+        release.write_table(cells, "cell_towers")
+        release.write_table(bad, "bad_pages")
+    return store.table("cell_towers")
+
+
+CHANGE_COLUMNS = ["towers_all", "towers_lte", "towers_5g", "meters_to_nearest_lte", "meters_to_nearest_5g"]
+
+
+def coverage_release_refresh(spark: SparkSession, folder: str, mcc: int = 342, layer_shards: int = 1) -> DataFrame:
+    """Publish the cells, analysis tables and layers after a crawl in one step; returns the tiles whose figures changed."""
+    from functools import reduce
+
+    from covergrid.plans.pipeline import write_analysis
+    from covergrid.sources.releases import ReleaseStore
+
+    region = region_tiles(spark, folder, columns=ANALYSIS_TILE_COLUMNS)
+    before = cut_lineage(Coverage(T.cell_towers(spark, folder), region).run_table()).alias("before")
+    cells, bad = _synced_cells(spark, folder, mcc)
+    with ReleaseStore(spark, f"{checkpoint_root(spark)}/coverage").next_release() as release:
+        release.write_table(bad, "bad_pages")
+        after = write_analysis(release, release.write_table(cells, "cell_towers"), region, layer_shards).alias("after")
+    both = before.join(after, "tile_id")
+
+    def differs(name: str):
+        old, new = F.col(f"before.{name}"), F.col(f"after.{name}")
+        near = F.abs(old - new) < 0.001 if name.startswith("meters") else F.lit(False)
+        return ~(old.eqNullSafe(new) | F.coalesce(near, F.lit(False)))
+
+    changed = reduce(lambda a, b: a | b, map(differs, CHANGE_COLUMNS))
+    return both.where(changed).select("tile_id", *[F.col(f"{side}.{name}").alias(f"{name}_{side}")
+                                                   for name in CHANGE_COLUMNS for side in ("before", "after")])
+
+
+def coverage_overview_pyramid(spark: SparkSession, folder: str) -> DataFrame:
+    """Tiles, cells, tests and mean speeds per map tile of every zoom from 0 to 16, for the whole world."""
+    from covergrid.operators.pyramid import roll_up
+
+    tiles = prepare.parse_tiles(T.speed_tiles(spark, folder), columns=["quadkey", "tests", *ANALYSIS_TILE_COLUMNS]).where(
+        F.col("rings").isNotNull())
+    counts = Coverage(T.cell_towers(spark, folder), tiles).counts.select("tile_id", "towers_all", "towers_lte", "towers_5g")
+    base = tiles.select("tile_id", "quadkey", "tests", *ANALYSIS_TILE_COLUMNS).join(counts, "tile_id")
+    sums = {name: F.sum(name) for name in ("towers_all", "towers_lte", "towers_5g", "tests")}
+    means = {"mean_download_kbps": "avg_d_kbps", "mean_upload_kbps": "avg_u_kbps"}
+    return roll_up(base, sums, means)
+
+
+def tile_speed_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Speeds and tests of every tile in two successive quarters, and how much the speeds changed."""
+    from covergrid.operators.stats import quarter_change
+
+    return quarter_change(T.speed_tiles(spark, folder), T.read_table(spark, folder, "speed_tiles_q2"))
+
+
+def country_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Tiles, technologies, speeds and mean distance to the nearest LTE cell per country."""
+    tiles = prepare.parse_tiles(T.speed_tiles(spark, folder), columns=["iso_country", "tests", *ANALYSIS_TILE_COLUMNS]).where(
+        F.col("rings").isNotNull())
+    cov = Coverage(T.cell_towers(spark, folder), tiles)
+    about = tiles.select("tile_id", "iso_country", "tests", *ANALYSIS_TILE_COLUMNS)
+    counts = cov.counts.select("tile_id", "towers_lte", "towers_5g")
+    return about.join(counts, "tile_id").join(cov.nearest_named("LTE"), "tile_id", "left").groupBy("iso_country").agg(
+        F.count(F.lit(1)).alias("tiles"), F.sum("tests").alias("tests"),
+        F.count_if(F.col("towers_lte") > 0).alias("tiles_lte"), F.count_if(F.col("towers_5g") > 0).alias("tiles_5g"),
+        F.avg("avg_d_kbps").alias("mean_download_kbps"), F.avg("avg_u_kbps").alias("mean_upload_kbps"),
+        F.avg("meters_to_nearest_lte").alias("mean_meters_to_nearest_lte"))

@@ -7,8 +7,7 @@ centroids, nearest LTE and 5G distances, summaries, and three GeoJSON layers.
 inferred types, technology by the raw label, LTE only, two layers.
 
 Both build one lazy plan per output around a single shared spatial join and
-shared centroids, and write every table through ``replace_table`` so reruns
-give the same tables.
+shared centroids; reruns give the same tables.
 """
 
 from __future__ import annotations
@@ -21,8 +20,10 @@ from pyspark.sql import functions as F
 
 from covergrid.operators import prepare
 from covergrid.operators.coverage import Coverage, count_in_tiles, tile_speeds
+from covergrid.session import cut_lineage
 from covergrid.sources import files
-from covergrid.sources.geojson import polygon_feature, write_feature_collections
+from covergrid.sources.geojson import write_layer
+from covergrid.sources.releases import Release, ReleaseStore
 
 
 @dataclass
@@ -35,14 +36,28 @@ class PipelineResult:
     tiles_status: str = ""
 
 
-def write_layer(layer: DataFrame, path: str, shards: int = 1) -> None:
-    """Write a tile layer as ``shards`` FeatureCollections."""
-    feats = layer.select("tile_id", polygon_feature(layer).alias("feature"))
-    write_feature_collections(feats, path, shards=shards, key="tile_id")
-
-
-def _round(df: DataFrame) -> DataFrame:
-    return df.select(*[F.round(c, 2).alias(c) if c.startswith("meters") else F.col(c) for c in df.columns])
+def write_analysis(release: Release, cells: DataFrame, region: DataFrame, layer_shards: int = 1) -> DataFrame:
+    """Write the eight analysis tables and three layers of one cell table; returns all figures per tile."""
+    cov = Coverage(cells, region)
+    cov.counts = cut_lineage(cov.counts)
+    cov.search_nearest(["LTE", "5G"])
+    tables = {
+        "towers_per_tile": cov.towers_per_tile(),
+        "towers_per_tile_lte": cov.towers_per_tile_tech("LTE"),
+        "towers_per_tile_5g": cov.towers_per_tile_tech("5G"),
+        "tile_centroids": cov.centroids,
+        "nearest_lte_distance": cov.nearest_named("LTE"),
+        "nearest_5g_distance": cov.nearest_named("5G"),
+        "tile_lte_summary": cov.tile_summary("LTE"),
+        "tile_5g_summary": cov.tile_summary("5G"),
+    }
+    written = {name: release.write_table(df, name) for name, df in tables.items()}
+    for layer, table in (("towers_per_tile", "towers_per_tile"), ("towers_per_tile_lte", "tile_lte_summary"),
+                         ("towers_per_tile_5g", "tile_5g_summary")):
+        release.write_layer(cov.layer(written[table]), f"{layer}.geojson", layer_shards)
+    speeds = ("avg_download_kbps", "avg_upload_kbps")
+    return (written["towers_per_tile"].join(written["tile_lte_summary"].drop(*speeds), "tile_id", "left")
+            .join(written["tile_5g_summary"].drop(*speeds), "tile_id", "left"))
 
 
 def run_pipeline(spark: SparkSession, towers_csv: str, tiles_path: str, bbox: prepare.BBox, out_dir: str,
@@ -52,51 +67,27 @@ def run_pipeline(spark: SparkSession, towers_csv: str, tiles_path: str, bbox: pr
     Each layer is written as ``layer_shards`` GeoJSON collections; a map layer of a
     whole continent needs more than one.
 
-    A missing or bad cell CSV fails the run before any table changes. A
-    missing tile file skips the analysis; the cells are still loaded.
+    The cells, the analysis tables and the layers are one release of the store in ``<out_dir>/release`` and appear
+    together. The catalog's tables are pointed at it afterwards, for readers who go by name. A missing or bad cell CSV fails the run
+    before any table changes. A missing tile file skips the analysis; the cells are still loaded.
     """
     result = PipelineResult()
-    tables_root = f"{out_dir.rstrip('/')}/tables"
     towers = files.read_towers_csv(spark, towers_csv)
-    cells_table = f"{namespace}.cell_towers"
     files.validate_all(towers)
-    files.replace_table(prepare.normalize_radio(towers), cells_table, tables_root)
-    result.tables["cell_towers"] = cells_table
-
     tiles_table = f"{namespace}.speed_tiles"
-    result.tiles_status = files.ingest_tiles_once(spark, tiles_path, tiles_table, tables_root)
-    if result.tiles_status == "missing":
-        return result
-    result.tables["speed_tiles"] = tiles_table
-
-    region = prepare.subset_region(prepare.parse_tiles(spark.table(tiles_table)), bbox)
-    cov = Coverage(spark.table(cells_table), region)
-    counts = cov.counts.persist(StorageLevel.MEMORY_AND_DISK)
-    cov.counts = counts
-    cov.search_nearest(["LTE", "5G"])
-    outputs = {
-        "towers_per_tile": cov.towers_per_tile(),
-        "towers_per_tile_lte": cov.towers_per_tile_tech("LTE"),
-        "towers_per_tile_5g": cov.towers_per_tile_tech("5G"),
-        "tile_centroids": cov.centroids,
-        "nearest_lte_distance": _round(cov.nearest_named("LTE")),
-        "nearest_5g_distance": _round(cov.nearest_named("5G")),
-        "tile_lte_summary": _round(cov.tile_summary("LTE")),
-        "tile_5g_summary": _round(cov.tile_summary("5G")),
-    }
-    for name, df in outputs.items():
-        files.replace_table(df, f"{namespace}.{name}", tables_root)
+    result.tiles_status = files.ingest_tiles_once(spark, tiles_path, tiles_table, f"{out_dir.rstrip('/')}/tables")
+    store = ReleaseStore(spark, f"{out_dir.rstrip('/')}/release")
+    with store.next_release() as release:
+        cells = release.write_table(prepare.normalize_radio(towers), "cell_towers")
+        if result.tiles_status != "missing":
+            region = prepare.subset_region(prepare.parse_tiles(spark.table(tiles_table)), bbox)
+            result.summary = write_analysis(release, cells, region, layer_shards)
+    for name in release.tables:
         result.tables[name] = f"{namespace}.{name}"
-    layers = {
-        "towers_per_tile": cov.layer(spark.table(f"{namespace}.towers_per_tile")),
-        "towers_per_tile_lte": cov.layer(spark.table(f"{namespace}.tile_lte_summary")),
-        "towers_per_tile_5g": cov.layer(spark.table(f"{namespace}.tile_5g_summary")),
-    }
-    for name, layer in layers.items():
-        path = f"{out_dir.rstrip('/')}/layers/{name}.geojson"
-        write_layer(layer, path, layer_shards)
-        result.layers[name] = path
-    result.summary = _round(cov.run_table())
+        files.register_table(spark, result.tables[name], store.path(name))
+    if result.tiles_status != "missing":
+        result.tables["speed_tiles"] = tiles_table
+    result.layers = {name.removesuffix(".geojson"): store.path(name) for name in release.layers}
     return result
 
 
@@ -125,13 +116,13 @@ def run_pipeline_v1(spark: SparkSession, towers_csv: str, tiles_path: str, bbox:
     measures = {"towers_all": F.lit(True), "towers_lte": F.col("radio") == "LTE"}
     counts = count_in_tiles(region, loaded, measures, keep=tile_speeds(region)).persist(StorageLevel.MEMORY_AND_DISK)
     nearest = cov.nearest("LTE", column="radio").withColumnRenamed("meters", "meters_to_nearest_lte")
-    summary = _round(counts.join(nearest, on="tile_id", how="left").select(
-        "tile_id", "towers_all", "towers_lte", "avg_download_kbps", "avg_upload_kbps", "meters_to_nearest_lte"))
+    summary = counts.join(nearest, on="tile_id", how="left").select(
+        "tile_id", "towers_all", "towers_lte", "avg_download_kbps", "avg_upload_kbps", "meters_to_nearest_lte")
     outputs = {
         "towers_per_tile": counts.select("tile_id", "towers_all", "avg_download_kbps", "avg_upload_kbps"),
         "towers_per_tile_lte": counts.select("tile_id", "towers_lte", "avg_download_kbps", "avg_upload_kbps"),
         "tile_centroids": cov.centroids,
-        "nearest_lte_distance": _round(nearest),
+        "nearest_lte_distance": nearest,
         "tile_lte_summary": summary.select("tile_id", "towers_lte", "avg_download_kbps", "avg_upload_kbps",
                                            "meters_to_nearest_lte"),
     }

@@ -94,19 +94,23 @@ def _new_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name.replace('.', '/')}-{uuid.uuid4().hex[:12]}"
 
 
+def register_table(spark: SparkSession, name: str, location: str) -> None:
+    """Point the catalog table ``name`` at a written Parquet folder, creating its namespace when missing."""
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=location, source="parquet")
+
+
 def replace_table(df: DataFrame, name: str, location_root: str) -> str:
     """Write ``df`` to a fresh folder, then point the catalog table ``name`` at it.
 
-    The namespace is created when missing. Reruns are idempotent: the table
+    Reruns are idempotent: the table
     always holds exactly the last complete write. Returns the new location.
     """
-    spark = df.sparkSession
-    if "." in name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
     location = _new_location(location_root, name)
     df.write.mode("errorifexists").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
+    register_table(df.sparkSession, name, location)
     return location
 
 

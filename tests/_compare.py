@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
 
 import duckdb
@@ -23,8 +24,6 @@ def duck_rows(folder: str, sql: str):
 def norm(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return float(v)
     if hasattr(v, "asDict"):
@@ -37,13 +36,21 @@ def norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    """Order of rows: values that must agree exactly come before floats, which may differ in their last digits."""
+    return ([(v is None, str(v)) for v in row if not isinstance(v, float)], [round(v, 3) for v in row if isinstance(v, float)])
+
+
+def same_value(a, b) -> bool:
+    """Equal, with floats (also inside lists) equal to a millionth or nine digits."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(same_value, a, b))
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6) or a != a and b != b
+    return a == b
 
 
 def same_rows(spark_rows, sql_rows) -> tuple[bool, list, list]:
     got = sorted((tuple(norm(x) for x in r) for r in spark_rows), key=_key)
     want = sorted((tuple(norm(x) for x in r) for r in sql_rows), key=_key)
-    if got == want:
-        return True, [], []
-    sg, sw = set(got), set(want)
-    return False, sorted(sg - sw, key=_key)[:5], sorted(sw - sg, key=_key)[:5]
+    differing = [(a, b) for a, b in zip(got, want) if not same_value(a, b)]
+    return not differing and len(got) == len(want), [a for a, _ in differing[:5]], [b for _, b in differing[:5]]

@@ -51,7 +51,7 @@ def test_pipeline_writes_tables_and_layers_and_reruns_the_same(spark, tmp_path):
     lte = {r.tile_id: r.meters_to_nearest_lte for r in spark.table("pipe_test.nearest_lte_distance").collect()}
     p = math.radians(0.5)
     a = math.cos(p) ** 2 * math.sin(math.radians(1.0) / 2) ** 2
-    want = round(2 * 6371008.7714 * math.asin(math.sqrt(a)), 2)
+    want = pytest.approx(2 * 6371008.7714 * math.asin(math.sqrt(a)), abs=1e-6)
     assert lte == {1: 0.0, 2: want}
     layer = first.layers["towers_per_tile"]
     bodies = [json.loads(r.value) for r in spark.read.text(layer, wholetext=True).collect()]
