@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["cell_towers", "speed_tiles", "cell_dump", "api_pages", "layer_files", "study_regions"]
+TABLES = ["cell_towers", "speed_tiles", "speed_tiles_q2", "cell_dump", "api_pages", "layer_files", "study_regions"]
 
 
 def duck_rows(folder: str, sql: str):
