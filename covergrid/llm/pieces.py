@@ -19,10 +19,9 @@ from collections import defaultdict
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 SPACE = "▁"
 #: Distinct words that a worker remembers before it starts afresh, and the logarithm of its places for pairs,
@@ -32,6 +31,8 @@ REMEMBERED_WORDS, PAIR_BITS = 100_000, 21
 INDEX_BITS = 19
 #: Characters of text, and of equal-length words, that are worked on at once.
 TEXT_CHARS, WORD_CHARS = 500_000, 50_000
+#: Texts that are Python strings at once.
+TEXT_ROWS = 500
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNKNOWN = -2
@@ -197,9 +198,14 @@ class PieceModel:
 
 def encoded(model: PieceModel, text: Column) -> Column:
     """Piece ids of a text column as ``array<int>``; empty for missing and empty texts."""
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.encode(texts.tolist()), dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        parts, sizes = [], [0]
+        for k in range(0, len(texts), TEXT_ROWS):
+            ids = model.encode(texts.slice(k, TEXT_ROWS).to_pylist())
+            parts.append(np.concatenate(ids))
+            sizes += map(len, ids)
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(parts or [[]]), pa.int32()))
 
     return encode(text)
 
