@@ -253,6 +253,45 @@ def polygon_intersects_rect(
     return _c(rings).isNotNull() & overlap & F.when(_c(is_rect), F.lit(True)).otherwise(general)
 
 
+def _enters(inner: Column, outer: Column) -> Column:
+    """Whether some stretch of one polygon's boundary runs through the inside of another.
+
+    Each edge is cut where it meets the other boundary, so every stretch is wholly inside or wholly outside.
+    """
+    around = polygon_edges(outer)
+
+    def meeting(e: Column, f: Column) -> Column:
+        fx, fy, ex, ey = f.bx - f.ax, f.by - f.ay, e.bx - e.ax, e.by - e.ay
+        cross = F.nullif(fx * ey - fy * ex, F.lit(0.0))
+        along = ((e.ax - f.ax) * ey - (e.ay - f.ay) * ex) / cross
+        across = ((e.ax - f.ax) * fy - (e.ay - f.ay) * fx) / cross
+        return F.when((across >= 0) & (across <= 1) & (along > 0) & (along < 1), along)
+
+    def inside(px: Column, py: Column) -> Column:
+        return F.aggregate(around, F.lit(False), lambda acc, e: acc != _crosses_ray(px, py, e))
+
+    def stretch_inside(f: Column) -> Column:
+        met = F.filter(F.transform(around, lambda e: meeting(e, f)), lambda t: t.isNotNull())
+        stops = F.array_sort(F.concat(F.array(F.lit(0.0)), met))
+        middles = F.zip_with(stops, F.concat(F.slice(stops, 2, F.size(stops)), F.array(F.lit(1.0))), lambda a, b: F.when(a < b, (a + b) / 2))
+        return F.exists(middles, lambda t: F.coalesce(inside(f.ax + t * (f.bx - f.ax), f.ay + t * (f.by - f.ay)), F.lit(False)))
+
+    return F.exists(polygon_edges(inner), stretch_inside)
+
+
+def polygons_overlap(a_rings: Column, b_rings: Column) -> Column:
+    """Two different polygons of any shape share an area: they cross, or one lies in the other and not in a hole.
+
+    Polygons that only share stretches of their boundaries may give either answer.
+    """
+    return _enters(a_rings, b_rings) | _enters(b_rings, a_rings)
+
+
+def _shared(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def polygon_centroid(
     rings: str | Column = "rings",
     is_rect: str | Column = "is_rect",
@@ -282,10 +321,12 @@ def polygon_centroid(
                 (acc.my + (y0 + y1) * cr).alias("my"),
             )
 
-        t = F.aggregate(edges, init, step)
-        # Shell counts positive and holes negative whatever their orientation.
-        sign = F.when(idx == 0, F.lit(1.0)).otherwise(F.lit(-1.0)) * F.signum(t.a)
-        return F.struct((t.a * sign).alias("a"), (t.mx * sign).alias("mx"), (t.my * sign).alias("my"))
+        def signed(t):
+            # Shell counts positive and holes negative whatever their orientation.
+            sign = F.when(idx == 0, F.lit(1.0)).otherwise(F.lit(-1.0)) * F.signum(t.a)
+            return F.struct((t.a * sign).alias("a"), (t.mx * sign).alias("mx"), (t.my * sign).alias("my"))
+
+        return _shared(F.aggregate(edges, init, step), signed)
 
     terms = F.transform(rings, ring_terms)
     total = F.aggregate(
@@ -293,11 +334,8 @@ def polygon_centroid(
         F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")),
         lambda acc, t: F.struct((acc.a + t.a).alias("a"), (acc.mx + t.mx).alias("mx"), (acc.my + t.my).alias("my")),
     )
-    denom = F.when(total.a != 0.0, 3.0 * total.a)
-    general = F.when(
-        denom.isNotNull(),
-        F.struct((ox + total.mx / denom).alias("lon"), (oy + total.my / denom).alias("lat")),
-    )
+    general = _shared(total, lambda t: F.when(t.a != 0.0, F.struct(
+        (ox + t.mx / (3.0 * t.a)).alias("lon"), (oy + t.my / (3.0 * t.a)).alias("lat"))))
     rect = F.struct(((_c(xmin) + _c(xmax)) / 2.0).alias("lon"), ((_c(ymin) + _c(ymax)) / 2.0).alias("lat"))
     return F.when(rings.isNull(), F.lit(None)).when(_c(is_rect), rect).otherwise(general)
 

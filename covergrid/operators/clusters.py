@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covergrid.functions.geometry import polygon_edges, polygons_overlap
 from covergrid.operators.components import connected_components
-from covergrid.operators.spatial_join import DEFAULT_CELL_DEG, _level_sizes
+from covergrid.operators.spatial_join import DEFAULT_CELL_DEG, _level_sizes, polygon_cells, polygon_level, used_levels
 from covergrid.session import cut_lineage
 
 
@@ -24,8 +25,6 @@ def _rect_adjacent(a: str, b: str) -> Column:
 
 def _shared_edge(a_rings: Column, b_rings: Column) -> Column:
     """Some edge of one polygon overlaps an edge of the other over a positive length."""
-    from covergrid.functions.geometry import polygon_edges
-
     def overlap(e, f):
         d1x, d1y = e.bx - e.ax, e.by - e.ay
         collinear = ((d1x * (f.ay - e.ay) - d1y * (f.ax - e.ax)) == 0) & ((d1x * (f.by - e.ay) - d1y * (f.bx - e.ax)) == 0)
@@ -43,24 +42,29 @@ def adjacent_pairs(tiles: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> Data
     """``u, v`` node pairs (u < v) whose polygons share an edge segment or overlap.
 
     ``tiles`` has ``node`` and the polygon columns, one row per distinct geometry.
-    Rectangles are compared by their bounds exactly; other polygons by shared
-    collinear edge segments.
+    Rectangles are compared by their bounds exactly; other polygons share a
+    collinear edge segment, cross, or lie one in the other.
     """
-    s = _level_sizes(cell_deg)[0]
-    cells = (tiles.withColumn("_cx", F.explode(F.sequence(F.floor(F.col("xmin") / s), F.floor(F.col("xmax") / s))))
-             .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("ymin") / s), F.floor(F.col("ymax") / s)))))
-    a = cells.select(*[F.col(c).alias("a_" + c) for c in cells.columns if c not in ("_cx", "_cy")], "_cx", "_cy")
-    b = cells.select(*[F.col(c).alias("b_" + c) for c in cells.columns if c not in ("_cx", "_cy")], "_cx", "_cy")
-    pairs = a.join(b, on=["_cx", "_cy"]).where(F.col("a_node") < F.col("b_node"))
-    corner_x = F.floor(F.greatest(F.col("a_xmin"), F.col("b_xmin")) / s)
-    corner_y = F.floor(F.greatest(F.col("a_ymin"), F.col("b_ymin")) / s)
+    cells = cut_lineage(polygon_cells(tiles, cell_deg))
+    size = F.element_at(F.array(*[F.lit(s) for s in _level_sizes(cell_deg)]), F.col("_L") + 1)
+    span = lambda low, high: F.explode(F.sequence(F.floor(F.col(low) / size), F.floor(F.col(high) / size)))
+    # Each polygon looks for neighbours of its own size or larger, so it is in few cells on every level.
+    probes = (tiles.withColumn("own", polygon_level(cell_deg)).withColumn("_L", F.explode(F.lit(used_levels(cells)).cast("array<int>")))
+              .where(F.col("_L") >= F.col("own")).withColumn("_cx", span("xmin", "xmax")).withColumn("_cy", span("ymin", "ymax")))
+    grid = ["_L", "_cx", "_cy"]
+    a = probes.select(*[F.col(c).alias("a_" + c) for c in probes.columns if c not in grid], *grid)
+    b = cells.select(*[F.col(c).alias("b_" + c) for c in cells.columns if c not in grid], *grid)
+    pairs = a.join(b, on=grid).where((F.col("a_own") < F.col("_L")) | (F.col("a_node") < F.col("b_node")))
+    corner_x = F.floor(F.greatest(F.col("a_xmin"), F.col("b_xmin")) / size)
+    corner_y = F.floor(F.greatest(F.col("a_ymin"), F.col("b_ymin")) / size)
     both_rect = F.col("a_is_rect") & F.col("b_is_rect")
     touching = (F.greatest(F.col("a_xmin"), F.col("b_xmin")) <= F.least(F.col("a_xmax"), F.col("b_xmax"))) & (
         F.greatest(F.col("a_ymin"), F.col("b_ymin")) <= F.least(F.col("a_ymax"), F.col("b_ymax")))
     adjacent = F.when(both_rect, _rect_adjacent("a_", "b_")).otherwise(
-        _rect_adjacent("a_", "b_") & _shared_edge(F.col("a_rings"), F.col("b_rings")))
+        _rect_adjacent("a_", "b_") & (_shared_edge(F.col("a_rings"), F.col("b_rings"))
+                                      | polygons_overlap(F.col("a_rings"), F.col("b_rings"))))
     keep = (corner_x == F.col("_cx")) & (corner_y == F.col("_cy")) & touching & adjacent
-    return pairs.where(keep).select(F.col("a_node").alias("u"), F.col("b_node").alias("v"))
+    return pairs.where(keep).select(F.least("a_node", "b_node").alias("u"), F.greatest("a_node", "b_node").alias("v"))
 
 
 def tile_clusters(tiles: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:

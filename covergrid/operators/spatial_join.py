@@ -14,7 +14,7 @@ cells. Points are keyed once for every level that polygons actually use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covergrid.functions import geometry as G
@@ -28,16 +28,20 @@ def _level_sizes(cell_deg: float) -> list[float]:
     return [cell_deg * (_LEVEL_FACTOR ** level) for level in range(MAX_LEVELS)]
 
 
+def polygon_level(cell_deg: float = DEFAULT_CELL_DEG, max_span: int = 4) -> Column:
+    """Grid level at which a polygon's bounds span at most ``max_span`` cells a side."""
+    extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+    raw_level = F.ceil(F.log(_LEVEL_FACTOR, extent / F.lit(cell_deg * max_span)))
+    return F.least(F.greatest(F.coalesce(raw_level, F.lit(0)), F.lit(0)), F.lit(MAX_LEVELS - 1)).cast("int")
+
+
 def polygon_cells(polygons: DataFrame, cell_deg: float = DEFAULT_CELL_DEG, max_span: int = 4) -> DataFrame:
     """Explode each polygon to ``(_L, _cx, _cy)`` grid cells covering its bounds."""
     sizes = _level_sizes(cell_deg)
-    extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
-    raw_level = F.ceil(F.log(_LEVEL_FACTOR, extent / F.lit(cell_deg * max_span)))
-    level = F.least(F.greatest(F.coalesce(raw_level, F.lit(0)), F.lit(0)), F.lit(MAX_LEVELS - 1)).cast("int")
     size = F.element_at(F.array(*[F.lit(s) for s in sizes]), F.col("_L") + 1)
     return (
         polygons.where(F.col("rings").isNotNull())
-        .withColumn("_L", level)
+        .withColumn("_L", polygon_level(cell_deg, max_span))
         .withColumn("_size", size)
         .withColumn(
             "_cx",
