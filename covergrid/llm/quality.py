@@ -137,8 +137,9 @@ def score_column(model: QualityModel | None, statistics: Column) -> Column:
     return score(statistics)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, training: Column, shrinkage: float = 0.1) -> DataFrame:
-    """``doc_id, training, score`` for every row of ``docs`` (``doc_id, text``).
+def score_quality(docs: DataFrame, labels: DataFrame, training: Column, shrinkage: float = 0.1,
+                  keep: dict[str, Column] | None = None) -> DataFrame:
+    """``doc_id, training, score`` and the columns ``keep`` for every row of ``docs`` (``doc_id, text``).
 
     ``labels`` has ``doc_id, quality``; only rows of ``docs`` where ``training`` (a condition on
     ``doc_id``) holds teach the model. Missing and empty texts are scored like any other, rows
@@ -146,7 +147,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: Column, shrinkag
     columns are ignored. Without labels of both kinds every score is 0.5.
     """
     measured = cut_lineage(docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("training"),
-                                       statistics_column("text").alias("statistics")))
+                                       statistics_column("text").alias("statistics"),
+                                       *[column.alias(name) for name, column in (keep or {}).items()]))
     known = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("label is not null")
     model = fit_quality(measured.where("training").join(known, "doc_id").select("statistics", "label"), shrinkage)
-    return measured.select("doc_id", "training", score_column(model, F.col("statistics")).alias("score"))
+    return measured.select("doc_id", "training", score_column(model, F.col("statistics")).alias("score"), *(keep or {}))

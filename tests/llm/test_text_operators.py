@@ -258,3 +258,21 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     got = corpus_pipeline.near_duplicates(spark, docs, "")
     assert got.columns == docs.columns
     assert sorted(-1 if r["doc_id"] is None else r["doc_id"] for r in got.collect()) == [-1, *range(20), 70]
+
+
+def test_pipeline_keeps_a_column_named_like_its_own(spark):
+    rows = [(k, prose(60, k), 7 * k, 1) for k in range(5)]
+    docs = spark.createDataFrame([*rows, (9, rows[0][1], 99, 1)], "doc_id long, text string, row_number int, `a.b` int")
+    got = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns and sorted(map(tuple, got.collect())) == rows
+
+
+def test_pipeline_rejects_bad_texts_without_an_id(spark, tmp_path):
+    junk = lambda k: "".join(random.Random(k).choices("#$%&*@!~^|<>{}0123456789 ", k=400))
+    rows = [(k, prose(80, k)) for k in range(60)] + [(100 + k, junk(k)) for k in range(60)]
+    labels = [(k, int(k < 100)) for k, _ in rows]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([*rows, (None, junk(500)), (None, prose(80, 500))], "doc_id long, text string")
+    kept = corpus_pipeline.quality(spark, docs, str(tmp_path)).collect()
+    assert [row["text"] for row in kept if row["doc_id"] is None] == [prose(80, 500)]
+    assert sorted(row["doc_id"] for row in kept if row["doc_id"] is not None) == list(range(60))
