@@ -24,10 +24,14 @@ LEAST_QUALITY = 0.3
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    scores = score_quality(docs, read_table(spark, folder, "labels"), F.lit(True))
-    rejected = scores.where(F.col("score") < LEAST_QUALITY).select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["rejected_id"], "left_anti")
+    """Documents that the quality classifier accepts.
+
+    A score depends on the text alone, so rows go by their text, also those without an id.
+    """
+    digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    scores = score_quality(docs, read_table(spark, folder, "labels"), F.lit(True), keep={"digest": digest})
+    rejected = scores.where(F.col("score") < LEAST_QUALITY).select("digest").distinct()
+    return docs.join(rejected, digest == F.col("digest"), "left_anti")
 
 
 def boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,14 +47,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     like others. Rows without words all stay.
     """
     path = scratch_path(spark, "numbered_documents")
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    number = "row_number"
+    while number in docs.columns:
+        number += "_"
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)
     numbered = spark.read.parquet(path)
-    groups = similar_texts(numbered.select(F.col("row_number").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("row_number"), "component")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number"))
-    kept = (groups.join(numbered.select("row_number", "doc_id"), "row_number").groupBy("component").agg(first.alias("first"))
-            .select("first.row_number"))
-    return numbered.join(kept, "row_number", "left_semi").select(*docs.columns)
+    groups = similar_texts(numbered.select(F.col(number).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(number), "component")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", number))
+    kept = (groups.join(numbered.select(number, "doc_id"), number).groupBy("component").agg(first.alias("first"))
+            .select(f"first.{number}"))
+    return numbered.join(kept, number, "left_semi").select(*[numbered[f"`{name}`"] for name in docs.columns])
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
