@@ -26,9 +26,10 @@ LEAST_QUALITY = 0.3
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts.
 
-    A score depends on the text alone, so rows go by their text, also those without an id.
+    A score depends on the text alone, so rows go by their text, also those without an id. The id is in the digest
+    only to spread the copies of a text.
     """
-    digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    digest = F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text").cast("binary"))
     scores = score_quality(docs, read_table(spark, folder, "labels"), F.lit(True), keep={"digest": digest})
     rejected = scores.where(F.col("score") < LEAST_QUALITY).select("digest").distinct()
     return docs.join(rejected, digest == F.col("digest"), "left_anti")
