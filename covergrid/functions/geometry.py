@@ -292,6 +292,72 @@ def _shared(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _slopes(rings: Column, ox: Column, oy: Column) -> Column:
+    """Edges from left to right, relative to an origin, without vertical ones.
+
+    A polygon is the sum of the areas below its edges, each taken with sign ``s``: 1 for edges with
+    the polygon below them and -1 for those with it above, whatever the direction of the rings.
+    """
+    def ring_slopes(ring, idx):
+        turn = F.signum(_ring_signed_area2(ring, ring[0][0], ring[0][1])) * F.when(idx == 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+        return _shared(turn, lambda t: F.transform(F.filter(_ring_edges(ring), lambda e: e.ax != e.bx), lambda e: F.struct(
+            (F.least(e.ax, e.bx) - ox).alias("x0"), (F.greatest(e.ax, e.bx) - ox).alias("x1"),
+            (F.when(e.ax < e.bx, e.ay).otherwise(e.by) - oy).alias("y0"), ((e.by - e.ay) / (e.bx - e.ax)).alias("rise"),
+            F.when(e.ax < e.bx, t).otherwise(-t).alias("s"))))
+
+    return F.flatten(F.transform(rings, ring_slopes))
+
+
+def overlap_area(a_rings: Column, b_rings: Column) -> Column:
+    """Planar area that two polygons of any shape share; holes belong to neither.
+
+    The areas below two edges share the area below the lower one. Summed over all pairs of edges, with their
+    signs, that gives the shared area without clipping anything. Rounding leaves an error of about
+    1e-14 of the polygons' bounds, also where they only touch.
+    """
+    ox, oy = b_rings[0][0][0], b_rings[0][0][1]
+
+    def shared_below(e, f):
+        def between(span):
+            gap = lambda x: (f.y0 + (x - f.x0) * f.rise) - (e.y0 + (x - e.x0) * e.rise)
+            middle = f.y0 + ((span.lo + span.hi) / 2 - f.x0) * f.rise
+
+            def lower(g):
+                most, least = F.greatest(g.a, g.b), F.least(g.a, g.b)
+                above = F.when(least >= 0, (most + least) / 2).when(most <= 0, F.lit(0.0)).otherwise(most * most / (2 * (most - least)))
+                return (middle - above) * (span.hi - span.lo) * e.s * f.s
+
+            return F.when(span.hi > span.lo, _shared(F.struct(gap(span.lo).alias("a"), gap(span.hi).alias("b")), lower)).otherwise(F.lit(0.0))
+
+        return _shared(F.struct(F.greatest(e.x0, f.x0).alias("lo"), F.least(e.x1, f.x1).alias("hi")), between)
+
+    return _shared(_slopes(b_rings, ox, oy), lambda below: F.aggregate(
+        _slopes(a_rings, ox, oy), F.lit(0.0),
+        lambda total, e: total + F.aggregate(below, F.lit(0.0), lambda part, f: part + shared_below(e, f))))
+
+
+def clip_ring(ring: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
+    """The part of a closed ring inside a rectangle, cut at one side after the other; empty when it lies outside.
+
+    Where a ring leaves the rectangle and returns, its parts stay joined along the rectangle's side.
+    """
+    def cut(points: Column, axis: int, side: Column, sign: int) -> Column:
+        def step(p, q):
+            dp, dq = sign * (p[axis] - side), sign * (q[axis] - side)
+            other = p[1 - axis] + (q[1 - axis] - p[1 - axis]) * (dp / (dp - dq))
+            met = F.array(side, other) if axis == 0 else F.array(other, side)
+            return (F.when((dp >= 0) & (dq >= 0), F.array(q)).when(dp >= 0, F.array(met))
+                    .when(dq >= 0, F.array(met, q)).otherwise(F.array().cast("array<array<double>>")))
+
+        return _shared(points, lambda r: F.flatten(F.transform(
+            r, lambda q, i: step(F.when(i == 0, F.element_at(r, -1)).otherwise(F.get(r, i - 1)), q))))
+
+    points = F.slice(ring, 2, F.size(ring) - 1)
+    for axis, side, sign in ((0, xmin, 1), (0, xmax, -1), (1, ymin, 1), (1, ymax, -1)):
+        points = cut(points, axis, side, sign)
+    return _shared(points, lambda r: F.when(F.size(r) > 0, F.concat(r, F.slice(r, 1, 1))).otherwise(r))
+
+
 def polygon_centroid(
     rings: str | Column = "rings",
     is_rect: str | Column = "is_rect",

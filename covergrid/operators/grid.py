@@ -69,6 +69,35 @@ def _cells_across_exact(lo: float, hi: float, step: float) -> int:
     return int((span / Decimal(repr(step))).to_integral_value(rounding=ROUND_CEILING))
 
 
+def with_offsets(cells: DataFrame, last: Column, limit: int, together: int = 10_000) -> DataFrame:
+    """Each row once per page ``offset`` from 0 to ``last``; a cell with very many pages never forms one long list."""
+    starts = cells.withColumn("_last", last.cast("long")).withColumn(
+        "_start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_last"), F.lit(limit * together).cast("long"))))
+    end = F.least(F.col("_last"), F.col("_start") + F.lit(limit * (together - 1)))
+    return starts.withColumn("offset", F.explode(F.sequence(F.col("_start"), end, F.lit(limit).cast("long")))).drop("_start", "_last")
+
+
+def pages_to_fetch(labels: DataFrame, fetches: DataFrame, limit: int = 50) -> DataFrame:
+    """``label, offset, reason`` of every page that an interrupted crawl still has to fetch.
+
+    ``labels`` lists the crawl cells; ``fetches`` has ``label, offset, good, data_rows`` for each page fetched, in any
+    order and with repeats, and may add cells. A cell without fetches starts at offset 0 (``new``). Up to a
+    cell's last fetched offset, each page without a good fetch, or with a short one before the last, comes again (``retry``).
+    If the last page is good and full, the one after it follows (``next``). Offsets between pages are ignored.
+    """
+    pages = fetches.where((F.col("offset") >= 0) & (F.col("offset") % limit == 0)).groupBy("label", "offset").agg(
+        F.max(F.when(F.col("good"), F.col("data_rows"))).alias("rows"))
+    last = pages.groupBy("label").agg(F.max("offset").alias("last"), F.max_by("rows", "offset").alias("last_rows"))
+    cells = labels.select("label").unionByName(fetches.select("label")).distinct().join(last, "label", "left")
+    new = cells.where(F.col("last").isNull()).select("label", F.lit(0).cast("long").alias("offset"), F.lit("new").alias("reason"))
+    after = cells.where(F.col("last_rows") >= limit).select(
+        "label", (F.col("last") + limit).cast("long").alias("offset"), F.lit("next").alias("reason"))
+    due = with_offsets(last.select("label", "last"), F.col("last"), limit).join(pages, ["label", "offset"], "left")
+    again = due.where(F.col("rows").isNull() | ((F.col("offset") < F.col("last")) & (F.col("rows") < limit))).select(
+        "label", "offset", F.lit("retry").alias("reason"))
+    return new.unionByName(after).unionByName(again)
+
+
 def cell_pages(points: DataFrame, region: DataFrame, bbox: prepare.BBox, step_lon: float = 0.01,
                step_lat: float = 0.01, limit: int = 50, radio: str | None = None) -> DataFrame:
     """Pages of ``limit`` rows to request per non-empty crawl cell of one region.
@@ -90,8 +119,7 @@ def cell_pages(points: DataFrame, region: DataFrame, bbox: prepare.BBox, step_lo
     counts = keyed.groupBy("ix", "iy").agg(F.count(F.lit(1)).alias("cell_count"))
     grid = bbox_grid(region, step_lon, step_lat).select("ix", "iy", "label")
     labelled = counts.join(grid, on=["ix", "iy"], how="inner")
-    pages = labelled.withColumn("offset", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cell_count") - 1,
-                                                                F.lit(limit).cast("long"))))
+    pages = with_offsets(labelled, F.col("cell_count") - 1, limit)
     return pages.select(
         "label",
         F.col("offset").cast("int").alias("offset"),

@@ -22,6 +22,7 @@ from covergrid.functions import geometry as G
 DEFAULT_CELL_DEG = 0.01
 MAX_LEVELS = 12
 _LEVEL_FACTOR = 4.0
+_GRID = ["_L", "_cx", "_cy"]
 
 
 def _level_sizes(cell_deg: float) -> list[float]:
@@ -109,6 +110,34 @@ def spatial_join(
     return joined.where(G.point_in_polygon(F.col(lon), F.col(lat))).drop("_L", "_cx", "_cy")
 
 
+def box_pairs(left: DataFrame, right: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+    """Pairs of polygons of two tables whose bounds share an area, each pair once.
+
+    Two polygons meet on the grid level of the larger one, where neither covers more than a few cells. The
+    tables carry the polygon columns; those of the result, with all others, begin with ``left_`` and ``right_``.
+    """
+    def named(df: DataFrame, side: str) -> DataFrame:
+        return df.select(*[F.col(c).alias(c if c in _GRID else f"{side}_{c}") for c in df.columns])
+
+    def probes(df: DataFrame, levels: list[int], least_above: int) -> DataFrame:
+        """Each polygon's cells on the levels that the other table uses, from its own level upwards."""
+        size = F.element_at(F.array(*[F.lit(s) for s in _level_sizes(cell_deg)]), F.col("_L") + 1)
+        span = lambda low, high: F.explode(F.sequence(F.floor(F.col(low) / size), F.floor(F.col(high) / size)))
+        return (df.where(F.col("rings").isNotNull()).withColumn("_L", F.explode(F.lit(levels).cast("array<int>")))
+                .where(F.col("_L") >= polygon_level(cell_deg) + least_above)
+                .withColumn("_cx", span("xmin", "xmax")).withColumn("_cy", span("ymin", "ymax")))
+
+    left_cells, right_cells = polygon_cells(left, cell_deg), polygon_cells(right, cell_deg)
+    size = F.element_at(F.array(*[F.lit(s) for s in _level_sizes(cell_deg)]), F.col("_L") + 1)
+    met = [named(left_cells, "left").join(named(probes(right, used_levels(left_cells), 0), "right"), _GRID),
+           named(probes(left, used_levels(right_cells), 1), "left").join(named(right_cells, "right"), _GRID)]
+    pairs = met[0].unionByName(met[1])
+    low = {axis: F.greatest(f"left_{axis}min", f"right_{axis}min") for axis in "xy"}
+    high = {axis: F.least(f"left_{axis}max", f"right_{axis}max") for axis in "xy"}
+    once = (F.floor(low["x"] / size) == F.col("_cx")) & (F.floor(low["y"] / size) == F.col("_cy"))
+    return pairs.where(once & (low["x"] < high["x"]) & (low["y"] < high["y"])).drop(*_GRID)
+
+
 def with_unmatched(polygon_keys: DataFrame, pairs: DataFrame, matched_keys: DataFrame,
                    key: str = "tile_id") -> DataFrame:
     """Matched pairs plus one row with NULL point columns for every polygon without a pair.

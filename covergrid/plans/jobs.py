@@ -377,6 +377,18 @@ def crawl_page_plan(spark: SparkSession, folder: str, region_id: int = 1, step:
     return cell_pages(T.cell_towers(spark, folder), region, bbox, step, step, limit)
 
 
+def crawl_resume_plan(spark: SparkSession, folder: str, region_id: int = 1, step: float = 0.01,
+                      limit: int = 50) -> DataFrame:
+    """Pages still to fetch to complete an interrupted area crawl, and why each is due."""
+    from covergrid.operators.grid import bbox_grid, pages_to_fetch
+    from covergrid.sources.pages import page_status
+
+    region, _ = study_region(spark, folder, region_id)
+    fetches = page_status(T.api_pages(spark, folder)).select(
+        F.col("bbox").alias("label"), "offset", F.col("reason").isNull().alias("good"), "data_rows")
+    return pages_to_fetch(bbox_grid(region, step, step), fetches, limit)
+
+
 def crawl_pages_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cell rows of every good crawled page as CSV, duplicates kept, and the bad pages apart; returns the rows."""
     from covergrid.sources.pages import merge_pages
@@ -585,3 +597,35 @@ def country_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("towers_lte") > 0).alias("tiles_lte"), F.count_if(F.col("towers_5g") > 0).alias("tiles_5g"),
         F.avg("avg_d_kbps").alias("mean_download_kbps"), F.avg("avg_u_kbps").alias("mean_upload_kbps"),
         F.avg("meters_to_nearest_lte").alias("mean_meters_to_nearest_lte"))
+
+
+def zone_coverage_overlay(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean speeds and LTE share of every zone drawn in the layer files, by the area of the tiles it overlaps."""
+    from covergrid.operators.zones import zone_figures
+    from covergrid.sources.geojson import polygons_from_bodies
+
+    zones = polygons_from_bodies(T.layer_files(spark, folder)).withColumn("zone", F.col("properties")["zone"]).drop("properties")
+    tiles = prepare.parse_tiles(T.speed_tiles(spark, folder), columns=ANALYSIS_TILE_COLUMNS).where(F.col("rings").isNotNull())
+    counts = Coverage(T.cell_towers(spark, folder), tiles).counts.select("tile_id", "towers_lte")
+    figures = zone_figures(cut_lineage(zones), tiles.join(counts, "tile_id"), ["file_name", "feature_index"])
+    return figures.select("file_name", "feature_index", "zone", "tiles", "mean_download_kbps", "mean_upload_kbps", "lte_share")
+
+
+_SPEEDS = ["avg_download_kbps", "avg_upload_kbps"]
+_TILESET = {"towers_per_tile": ["tile_id", "towers_all", *_SPEEDS],
+            "towers_per_tile_lte": ["tile_id", "towers_lte", *_SPEEDS, "meters_to_nearest_lte"],
+            "towers_per_tile_5g": ["tile_id", "towers_5g", *_SPEEDS, "meters_to_nearest_5g"]}
+
+
+def vector_tileset_build(spark: SparkSession, folder: str, zooms: range = range(10, 15)) -> DataFrame:
+    """The three coverage layers of the whole world as vector tiles, in a table sorted by zoom, column and row.
+
+    A tile server finds one map tile by ``z, x, y`` from the table's statistics, without reading the rest.
+    """
+    from covergrid.operators.vector_tiles import cut_to_map_tiles, pack_map_tiles
+
+    tiles = prepare.parse_tiles(T.speed_tiles(spark, folder), columns=ANALYSIS_TILE_COLUMNS).where(F.col("rings").isNotNull())
+    figures = Coverage(T.cell_towers(spark, folder), tiles).run_table()
+    pieces = cut_to_map_tiles(tiles.select("tile_id", "rings").join(figures, "tile_id"), zooms)
+    packed = cut_lineage(pack_map_tiles(pieces, _TILESET))
+    return _published(packed.repartitionByRange("z", "x", "y").sortWithinPartitions("z", "x", "y"), "vector_tiles")
