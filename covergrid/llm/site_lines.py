@@ -19,10 +19,13 @@ SKETCH_BITS, SKETCH_ERROR = 10, 0.1
 
 
 def line_sites(docs: DataFrame, site: str = "source") -> DataFrame:
-    """``doc_id, position, line, site``: each non-blank line of each text, as the hash of its trimmed text."""
-    lines = docs.select("doc_id", F.xxhash64(site).alias("site"), F.col(site).isNotNull().alias("sited"),
+    """``doc_id, whole, position, line, site``: each non-blank line of each text, as the hash of its trimmed text.
+
+    ``whole`` is the hash of the text itself and tells apart different texts with one id.
+    """
+    lines = docs.select("doc_id", F.xxhash64("text").alias("whole"), F.xxhash64(site).alias("site"), F.col(site).isNotNull().alias("sited"),
                         F.posexplode(F.split("text", "\n")).alias("position", "content"))
-    return lines.select("doc_id", "position", F.xxhash64(F.trim("content")).alias("line"),
+    return lines.select("doc_id", "whole", "position", F.xxhash64(F.trim("content")).alias("line"),
                         F.when(F.col("sited"), F.col("site")).alias("site")).where(F.trim("content") != "")
 
 
@@ -46,14 +49,14 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 5, site: str = "so
     A line counts by its text without surrounding spaces. Every row and every other column is
     kept; a text that was all boilerplate becomes empty, and a missing text stays missing. Blank
     lines are never boilerplate. Rows without a site add no site, and rows without an id
-    lose no lines. Repeated rows count once and are cut alike.
+    lose no lines. Repeated rows count once and are cut alike; different texts with one id lose each their own lines.
     """
     lines = cut_lineage(line_sites(docs.select("doc_id", "text", site), site))
     dropped = (lines.join(widespread_lines(lines, min_sites), "line").where("doc_id > keeper")
-               .groupBy("doc_id").agg(F.collect_set("position").alias("dropped_positions")))
-    mine = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("cut_id"),
-                       F.split("text", "\n").alias("parts"))
-    joined = mine.join(dropped.withColumnRenamed("doc_id", "cut_id"), "cut_id", "left")
+               .groupBy("doc_id", "whole").agg(F.collect_set("position").alias("dropped_positions")))
+    mine = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.col("doc_id").alias("cut_id"),
+                       F.xxhash64("text").alias("whole"), F.split("text", "\n").alias("parts"))
+    joined = mine.join(dropped.withColumnRenamed("doc_id", "cut_id"), ["cut_id", "whole"], "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("dropped_positions"))
     text = F.when(F.col("dropped_positions").isNull(), F.col("row.text")).otherwise(
         F.array_join(F.transform(kept, lambda k: F.get("parts", k)), "\n"))
