@@ -105,13 +105,13 @@ def item_pieces(item: int, text: str, edits: int) -> list[Part]:
 
 
 class LeakFinder:
-    """All pieces of a list of ``(item_id, text)`` in one automaton."""
+    """All pieces of a list of ``(item_id, text)`` in one automaton; items below ``min_chars`` are whole words without edits."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_share: float):
-        self.items = items
+    def __init__(self, items: list[tuple[int, str]], edit_share: float, min_chars: int):
+        self.items, self.min_chars = items, min_chars
         pieces: dict[str, list[Part]] = {}
         for k, (_, text) in enumerate(items):
-            for part in item_pieces(k, text, int(len(text) * edit_share)):
+            for part in item_pieces(k, text, int(len(text) * edit_share) if len(text) >= min_chars else 0):
                 pieces.setdefault(part.text, []).append(part)
         self.automaton = ahocorasick.Automaton()
         for text, parts in pieces.items():
@@ -129,6 +129,8 @@ class LeakFinder:
                 start = last + 1 - length - part.start
                 if any(a - len(self.items[part.item][1]) < start < b for a, b, _ in found.get(part.item, ())):
                     continue
+                if len(self.items[part.item][1]) < self.min_chars and (text[max(0, start - 1):start].isalnum() or text[last + 1:last + 2].isalnum()):
+                    continue
                 node, match = part, (0, last + 1)
                 while match and node.above:
                     node = node.above
@@ -141,11 +143,11 @@ class LeakFinder:
         return sorted((self.items[k][0], *hit) for k, hits in found.items() for hit in hits)
 
 
-def _lists(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _lists(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     rows, size = [], 0
     for row in benchmark.select("item_id", "text").where("item_id is not null").distinct().toLocalIterator():
         text = lowered(row["text"]).strip()
-        if len(text) >= min_chars:
+        if text:
             rows.append((row["item_id"], text))
             size += len(text)
         if size >= LIST_CHARS:
@@ -168,16 +170,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0
     """``doc_id, item_id, start, end, edits`` for each benchmark item found in a text of ``docs``.
 
     An item (``item_id, text``) matches where at most ``edit_share`` of its characters are inserted, deleted or
-    replaced; letter case doesn't count. Positions count characters from 0, the end excluded. Items shorter
-    than ``min_chars``, without a text or without an id are too weak as evidence and are left out. Missing and empty texts have no
+    replaced; letter case doesn't count. Items shorter than ``min_chars`` are weak evidence, so they match only unchanged and
+    as whole words. Positions count characters from 0, the end excluded. Items without a text or an id are left out. Missing and empty texts have no
     matches, repeated rows are each reported, and other columns are ignored.
     """
     hit = T.ArrayType(T.StructType([
         T.StructField("item_id", benchmark.schema["item_id"].dataType), T.StructField("start", T.LongType()),
         T.StructField("end", T.LongType()), T.StructField("edits", T.IntegerType())]))
     found = None
-    for items in _lists(benchmark, min_chars):
-        search = _search(docs.sparkSession.sparkContext.broadcast((items, edit_share)), hit)
+    for items in _lists(benchmark):
+        search = _search(docs.sparkSession.sparkContext.broadcast((items, edit_share, min_chars)), hit)
         part = docs.select("doc_id", F.inline(search("text")))
         found = part if found is None else found.unionByName(part)
     return found

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from covergrid.llm import neighbours, personal_data, queries, secrets
 from covergrid.llm.benchmark_leaks import benchmark_leaks, best_match, without_leaks
-from covergrid.llm.language_model import score_texts
+from covergrid.llm.language_model import fit_weights, score_texts
 from covergrid.llm.neighbours import nearest_vectors
 from covergrid.llm.pieces import PieceModel, decoded, encode_texts
 from covergrid.llm.quality import score_quality
@@ -143,6 +144,16 @@ def test_lines_on_many_sites_stay_in_one_document(spark):
     assert text[1] == "own line 1" and text[20] == "own line 20\nsame site only"
 
 
+def test_different_texts_with_one_id_lose_their_own_lines_only(spark):
+    rows = [(k, f"shared by all\nown {k}", f"site{k}", "") for k in range(6)] + [(5, "keep this\nand this", "site0", "")]
+    docs = spark.createDataFrame(rows, TEXTS).withColumnRenamed("shard", "a.b")
+    got = remove_widespread_lines(docs, min_sites=5).where("doc_id = 5")
+    assert got.columns == docs.columns and {r["text"] for r in got.collect()} == {"own 5", "keep this\nand this"}
+    rare = remove_widespread_lines(docs, min_sites=7)
+    assert sorted(r["text"] for r in rare.collect()) == sorted(r[1] for r in rows)
+    assert remove_widespread_lines(docs.limit(0)).count() == 0
+
+
 def test_nearest_vectors_equal_brute_force_on_small_tables(spark):
     r = np.random.default_rng(1)
     vectors = [*r.normal(size=(90, 8)).tolist(), *[[1.0] * 8] * 20]
@@ -196,6 +207,32 @@ def test_language_model_counts_exactly_and_prefers_seen_order(spark):
     assert got[3]["score"] > got[3]["base_score"] and got[900]["n_tokens"] == 1
 
 
+def test_language_model_equals_a_plain_version_over_many_blocks(spark):
+    rows = [(k, prose(5 + k % 37, k // 2), "s", "") for k in range(90)]
+    docs = spark.createDataFrame(odd_rows(rows), TEXTS).repartition(3)
+    texts = [(i, [*(t or "").lower().split(), "\n"]) for i, t, *_ in odd_rows(rows)]
+    learned = [t for i, t in texts if i is not None and i % 5]
+    pairs_of = lambda t: list(zip(["\n", *t], t))
+    words, pairs = Counter(w for t in learned for w in t), Counter(p for t in learned for p in pairs_of(t))
+    tokens, known = sum(words.values()), len(words)
+
+    def shares(pair, word_counts, pair_counts):
+        before = word_counts[pair[0]]
+        return min(int(np.log2(before + 1)), 31), [pair_counts[pair] / max(before, 1), word_counts[pair[1]] / tokens, 1 / (known + 1)]
+
+    histogram = np.zeros((32, 128, 128))
+    for text in learned:
+        own, own_pairs = Counter(text), Counter(pairs_of(text))
+        for pair in pairs_of(text):
+            bucket, parts = shares(pair, Counter({w: words[w] - own[w] for w in pair}), {pair: pairs[pair] - own_pairs[pair]})
+            histogram[(bucket, *(int(np.clip(np.floor(10 * np.log10(s / parts[2])) + 20, 1, 127)) if s else 0 for s in parts[:2]))] += 1
+    weights = fit_weights(histogram)
+    want = sorted((i or 0, sum(np.log10(weights[b] @ s) for b, s in (shares(p, words, pairs) for p in pairs_of(t)))) for i, t in texts)
+    got = sorted((r["doc_id"] or 0, r["score"]) for r in score_texts(docs, F.col("doc_id") % 5 != 0, 600, 200).collect())
+    assert [i for i, _ in got] == [i for i, _ in want] and np.allclose([s for _, s in got], [s for _, s in want])
+    assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     assert best_match("abcd", "xxabxcdxx") == (1, 7)
     item = prose(40, 7)
@@ -209,6 +246,12 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_match_unchanged_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "so: What is 2+2? yes"), (2, "what is 2+3?"), (3, "somewhat is 2+2?"), (4, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "what is 2+2?"), (8, " ")], "item_id long, text string")
+    assert [tuple(r) for r in benchmark_leaks(docs, benchmark).collect()] == [(1, 7, 4, 16, 0)]
+
+
 @pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
 def test_similar_texts_equal_brute_force(spark, width, percent):
     rows, r = [], random.Random(5)
