@@ -26,7 +26,7 @@ from covergrid.llm.words import mix, split_words, word_hashes
 from covergrid.session import cut_lineage
 
 #: Bytes of text in a block, unless a single text has more, and tokens for each task that adds up counts.
-BLOCK_BYTES, PART_TOKENS = 20_000_000, 3_000_000
+BLOCK_BYTES, PART_TOKENS = 8_000_000, 3_000_000
 _END = b"\n"
 _BUCKETS, _BINS = 32, 128
 _SENT = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("words", pa.binary()), ("pairs", pa.binary()),
