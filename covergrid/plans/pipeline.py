@@ -36,7 +36,7 @@ class PipelineResult:
     tiles_status: str = ""
 
 
-def write_analysis(release: Release, cells: DataFrame, region: DataFrame, layer_shards: int = 1) -> DataFrame:
+def write_analysis(release: Release, cells: DataFrame, region: DataFrame, layer_shards: int | None = None) -> DataFrame:
     """Write the eight analysis tables and three layers of one cell table; returns all figures per tile."""
     cov = Coverage(cells, region)
     cov.counts = cut_lineage(cov.counts)
@@ -61,11 +61,10 @@ def write_analysis(release: Release, cells: DataFrame, region: DataFrame, layer_
 
 
 def run_pipeline(spark: SparkSession, towers_csv: str, tiles_path: str, bbox: prepare.BBox, out_dir: str,
-                 namespace: str = "analysis", layer_shards: int = 1) -> PipelineResult:
+                 namespace: str = "analysis", layer_shards: int | None = None) -> PipelineResult:
     """Run the deployed coverage analysis and write its tables and layers.
 
-    Each layer is written as ``layer_shards`` GeoJSON collections; a map layer of a
-    whole continent needs more than one.
+    Each layer is written as ``layer_shards`` GeoJSON collections, or as many as its size needs.
 
     The cells, the analysis tables and the layers are one release of the store in ``<out_dir>/release`` and appear
     together. The catalog's tables are pointed at it afterwards, for readers who go by name. A missing or bad cell CSV fails the run

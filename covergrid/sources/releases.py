@@ -87,8 +87,8 @@ class Release:
         self.tables.append(name)
         return self.store.spark.read.parquet(path)
 
-    def write_layer(self, layer: DataFrame, name: str, shards: int = 1) -> None:
-        """Write a tile layer as ``shards`` GeoJSON collections."""
+    def write_layer(self, layer: DataFrame, name: str, shards: int | None = None) -> None:
+        """Write a tile layer as ``shards`` GeoJSON collections, or as many as its size needs."""
         write_layer(layer, f"{self.store.root}/{self.slot}/{name}", shards)
         self.layers.append(name)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from covergrid.operators.pyramid import roll_up
 from covergrid.operators.stats import quarter_change
 from covergrid.operators.sync import sync_cells
+from covergrid.sources import geojson
 from covergrid.sources.geojson import write_feature_collections
 from covergrid.sources.releases import ReleaseStore
 
@@ -81,6 +82,15 @@ def test_collections_are_streamed_in_order(spark, tmp_path):
     assert sorted(found) == list(range(1000))
 
 
+def test_larger_layers_get_more_collections(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(geojson, "COLLECTION_FEATURES", 100)
+    features = spark.range(950).select("id", F.concat(F.lit('{"id": '), F.col("id"), F.lit("}")).alias("feature"))
+    write_feature_collections(features, str(tmp_path / "layer"), key="id")
+    texts = [path.read_text() for path in (tmp_path / "layer").glob("shard=*/part-*")]
+    sizes = [len(json.loads(text)["features"]) for text in texts]
+    assert len(sizes) == 10 and sum(sizes) == 950 and max(sizes) < 200
+
+
 def test_pyramid_sums_every_zoom(spark):
     keys = ["0123012301230123", "0123012301230123", "0123012301230122", "0123", "3" * 16, "2" * 20, ""]
     rows = [(key, k + 1, None if k == 1 else 10 * k) for k, key in enumerate(keys)]
