@@ -19,11 +19,17 @@ groups in hand. Equal shingle sets are one node from the start; within a batch e
 value leaves with one node only; and a candidate group is cut into blocks, of which
 every two meet in a task of bounded size that returns a spanning forest of the links
 and not all pairs.
+
+The more texts there are, the more of them are chained together by passages that they quote, until
+most are candidates of each other. So groups whose comparison would be long are first taken apart. Their texts get one bit for
+the smallest shingle under each of 256 orders, in which linked texts nearly always agree; only those that agree
+in a cell and in enough of these bits remain together. This hides a link with a chance below one in a billion.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +44,10 @@ from covergrid.session import cut_lineage
 SENT_CANDIDATES = 500_000
 #: Shingles of a candidate group that one block holds.
 BLOCK_SHINGLES = 400_000
+#: Comparisons (texts times shingles) up to which a candidate group isn't taken apart first.
+EASY_COMPARISONS = 20_000_000
+#: Orders of the shingles under which the smallest one gives a bit.
+ORDERS = 256
 
 #: Stands for a missing doc_id while ids travel as plain numbers.
 _NO_ID = np.iinfo(np.int64).min
@@ -136,6 +146,97 @@ def _meet(table: pa.Table) -> pa.Table:
         pa.table([blank, blank, pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=_FOUND)])
 
 
+_FACTORS = mix(np.arange(1, ORDERS + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def minima_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bit for the smallest shingle under each order; two sets agree in (1 + Jaccard similarity) / 2 of them on average."""
+    least = np.full(ORDERS, np.iinfo(np.uint64).max, np.uint64)
+    for k in range(0, len(shingles), 1000):
+        least = np.minimum(least, (shingles[k : k + 1000, None] * _FACTORS).min(axis=0))
+    return np.packbits(mix(least) & np.uint64(1) > 0).view(np.uint64)
+
+
+def least_agreement(percent: int) -> int:
+    """Bits in which linked sets agree at least, but for a chance below one in a billion."""
+    same, missed = (1 + percent / 100) / 2, 0.0
+    for bits in range(ORDERS + 1):
+        missed += comb(ORDERS, bits) * same**bits * (1 - same) ** (ORDERS - bits)
+        if missed > 1e-10:
+            return bits
+    return ORDERS
+
+
+def _agree(bits: np.ndarray, other: np.ndarray, least: int) -> np.ndarray:
+    return np.bitwise_count(bits ^ other).sum(axis=-1) <= ORDERS - least
+
+
+def alike_pairs(group: np.ndarray, bits: np.ndarray, least: int) -> np.ndarray:
+    """Pairs of positions that connect all members of a group that agree in enough bits; ``group`` is sorted."""
+    first = np.flatnonzero(np.diff(group, prepend=~group[:1]))
+    sizes = np.diff(first, append=len(group))
+    leader = np.repeat(first, sizes)
+    alike = _agree(bits, bits[leader], least)
+    pairs = [np.stack([np.flatnonzero(alike), leader[alike]], 1)]
+    mixed = ~np.logical_and.reduceat(alike, first) & (sizes > 2)
+    for start, size in zip(first[mixed], sizes[mixed]):
+        members = np.arange(start, start + size)
+        rest, waiting = members[~alike[members]], members[alike[members]].tolist()[1:]
+        while len(rest) and (waiting or len(rest) > 1):
+            if not waiting:
+                waiting, rest = [rest[0]], rest[1:]
+            at = waiting.pop()
+            near = _agree(bits[rest], bits[at], least)
+            if near.any():
+                pairs.append(np.stack([rest[near], np.full(near.sum(), at)], 1))
+                waiting += rest[near].tolist()
+                rest = rest[~near]
+    pairs = np.concatenate(pairs)
+    return pairs[pairs[:, 0] != pairs[:, 1]]
+
+
+_MARKED = pa.schema([("part", pa.int32()), ("values", pa.binary()), ("owners", pa.binary()), ("bits", pa.binary())])
+
+
+def _mark(width: int, percent: int, parts: int):
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marked = {}
+            for text in batch.column(0):
+                shingles = shingle_hashes(text.as_py(), width)
+                if len(shingles) and (node := _signed(set_code(shingles))) not in marked:
+                    marked[node] = cell_values(shingles, percent), minima_bits(shingles)
+            if not marked:
+                continue
+            value = np.concatenate([values for values, _ in marked.values()])
+            row = np.repeat(np.arange(len(marked)), [len(values) for values, _ in marked.values()])
+            owner, bits = np.array(list(marked), np.int64), np.stack([bits for _, bits in marked.values()])
+            part = (value % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            cuts = np.searchsorted(part[order], np.arange(parts + 1))
+            yield pa.RecordBatch.from_pylist([
+                {"part": k, "values": value[at].tobytes(), "owners": owner[row[at]].tobytes(), "bits": bits[row[at]].tobytes()}
+                for k, at in enumerate(np.split(order, cuts[1:-1])) if len(at)], schema=_MARKED)
+
+    return mark
+
+
+def _match(percent: int):
+    least = least_agreement(percent)
+
+    def match(table: pa.Table) -> pa.Table:
+        value, owner, bits = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (
+            ("values", np.uint64), ("owners", np.int64), ("bits", np.uint64)))
+        order = np.lexsort((owner, value))
+        value, owner, bits = value[order], owner[order], bits.reshape(len(value), -1)[order]
+        new = (np.diff(value, prepend=~value[:1]) != 0) | (np.diff(owner, prepend=~owner[:1]) != 0)
+        value, owner, bits = value[new], owner[new], bits[new]
+        pairs = np.unique(owner[alike_pairs(value, bits, least)], axis=0)
+        return pa.table({"u": pa.array(pairs[:, 0]), "v": pa.array(pairs[:, 1])})
+
+    return match
+
+
 def linked_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the links between a set in `left` and one in `right` (positions in `sets`)."""
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -173,6 +274,24 @@ def _verify(width: int, percent: int):
     return verify
 
 
+def _sent(small: DataFrame) -> DataFrame:
+    return F.broadcast(small) if small.count() <= SENT_CANDIDATES else small
+
+
+def _taken_apart(docs: DataFrame, grouped: DataFrame, width: int, percent: int, parts: int) -> DataFrame:
+    """``grouped`` with smaller groups (``area``) in place of those whose comparison would be long; texts left alone go."""
+    long = cut_lineage(grouped.groupBy("area").agg(F.count(F.lit(1)).alias("texts"), F.sum("size").alias("shingles"))
+                       .where(F.col("texts") * F.col("shingles") > EASY_COMPARISONS).select("area"))
+    if long.isEmpty():
+        return grouped
+    members = cut_lineage(grouped.join(long, "area", "left_semi"))
+    marked = docs.select(F.col("doc_id").cast("long"), "text").join(_sent(members.select("doc_id")), "doc_id", "left_semi").select(
+        "text").mapInArrow(_mark(width, percent, parts), "part int, values binary, owners binary, bits binary")
+    closer = connected_components(marked.groupBy("part").applyInArrow(_match(percent), "u long, v long"))
+    apart = members.drop("area").join(closer.withColumnRenamed("component", "area"), "node")
+    return cut_lineage(grouped.join(long, "area", "left_anti").unionByName(apart))
+
+
 def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, parts: int | None = None) -> DataFrame:
     """``doc_id, size, component`` for every row of ``docs`` (``doc_id, text``).
 
@@ -195,15 +314,14 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, parts: int
         F.col("node").alias("u"), F.col("other").alias("v")))
     nodes = members.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"))
     grouped = candidates.join(nodes, "node").select("doc_id", "size", "node", F.col("component").alias("area"))
+    grouped = _taken_apart(docs, cut_lineage(grouped), width, percent, parts)
     areas = grouped.groupBy("area").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = cut_lineage(grouped.join(areas, "area")
                          .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
                          .select("doc_id", "area", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("o"))
                          .select("doc_id", "area", "block", F.least("block", "o").alias("low"),
                                  F.greatest("block", "o").alias("high")))
-    if placed.count() <= SENT_CANDIDATES:
-        placed = F.broadcast(placed)
-    links = (docs.select(F.col("doc_id").cast("long"), "text").join(placed, "doc_id").groupBy("area", "low", "high")
+    links = (docs.select(F.col("doc_id").cast("long"), "text").join(_sent(placed), "doc_id").groupBy("area", "low", "high")
              .applyInArrow(_verify(width, percent), "u long, v long"))
     joined = connected_components(links)
     named = members.join(joined, "node", "left").withColumn("together", F.coalesce("component", "node"))

@@ -22,6 +22,7 @@ from covergrid.llm.neighbours import nearest_vectors
 from covergrid.llm.pieces import PieceModel, decoded, encode_texts
 from covergrid.llm.quality import score_quality
 from covergrid.llm.shards import communication_matrix, shuffle_to_shards
+from covergrid.llm import similar_texts as similar_texts_module
 from covergrid.llm.similar_texts import similar_texts
 from covergrid.llm.site_lines import remove_widespread_lines
 from covergrid.llm.words import shingle_hashes
@@ -273,6 +274,23 @@ def test_similar_texts_equal_brute_force(spark, width, percent):
     assert got[900] == (0, 900) and got[901] == (0, 901)
 
 
+def test_texts_chained_by_quotes_are_taken_apart(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts_module, "EASY_COMPARISONS", 0)
+    passages = [prose(40, 1000 + k) for k in range(61)]
+    texts = [" ".join([passages[k], prose(60, k), passages[k + 1]]) for k in range(60)]  # each quotes the ones beside it
+    rows = [(k, text) for k, text in enumerate(texts)] + [(100 + k, texts[k] + " more") for k in range(0, 60, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    nodes = [(k, 136, similar_texts_module._signed(similar_texts_module.set_code(shingle_hashes(text, 5))), 1) for k, text in rows]
+    grouped = spark.createDataFrame(nodes, "doc_id long, size long, node long, area long")
+    left = similar_texts_module._taken_apart(docs, grouped, 5, 80, 8).collect()
+    areas = {}
+    for row in left:
+        areas.setdefault(row["area"], set()).add(row["doc_id"])
+    assert sorted(map(sorted, areas.values())) == [[k, 100 + k] for k in range(0, 60, 3)]
+    got = {row["doc_id"]: row["component"] for row in similar_texts(docs).collect()}
+    assert got == {k: k % 100 for k, _ in rows}
+
+
 def test_shards_are_even_gapless_and_keep_all_columns(spark):
     sent = communication_matrix([5, 0, 9, 3], 4, seed=1)
     assert sent.sum(axis=1).tolist() == [5, 0, 9, 3] and sorted(sent.sum(axis=0)) == [4, 4, 4, 5]
