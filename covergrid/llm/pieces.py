@@ -24,13 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Distinct words that a worker remembers before it starts afresh, and the logarithm of its places for pairs,
-#: where a later pair may push out an earlier one.
-REMEMBERED_WORDS, PAIR_BITS = 100_000, 21
+#: Distinct words that a worker remembers before it forgets those not met since it last did, and the logarithm of
+#: its places for pairs, where a later pair may push out an earlier one.
+REMEMBERED_WORDS, PAIR_BITS = 200_000, 21
 #: Leading bits of a hash by which its place among the sorted hashes is looked up.
 INDEX_BITS = 19
 #: Characters of text, and of equal-length words, that are worked on at once.
-TEXT_CHARS, WORD_CHARS = 500_000, 50_000
+TEXT_CHARS, WORD_CHARS = 2_000_000, 50_000
 #: Texts that are Python strings at once.
 TEXT_ROWS = 500
 
@@ -68,6 +68,7 @@ class PieceModel:
         self.ids = np.array([i for _, i in found], np.int64)
         high = (self.hashes >> np.uint64(64 - INDEX_BITS)).astype(np.int64)
         self.first = np.searchsorted(high, np.arange(1 << INDEX_BITS))
+        self.taken = np.bincount(high, minlength=1 << INDEX_BITS) > 0
         self.depth = int(np.bincount(high).max())
         self.hashes = np.append(self.hashes, np.zeros(self.depth, np.uint64))
         self.scores = np.zeros(len(texts))
@@ -79,6 +80,7 @@ class PieceModel:
             r"(?s).+" if spans_words else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if not any("\n" in p for p in pieces)
             else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.words: dict[str, bytes] = {}  # ids as 32-bit integers
+        self.older_words: dict[str, bytes] = {}
         self.pairs = np.full(1 << PAIR_BITS, -1, np.int64)
         self.pair_stable = np.zeros(1 << PAIR_BITS, bool)
 
@@ -102,13 +104,14 @@ class PieceModel:
         return cls(pieces, byte_ids, texts)
 
     def __reduce__(self):
-        return PieceModel, (self.pieces, self.byte_ids, self.texts)
+        return _shared_model, (self.pieces, self.byte_ids, self.texts)
 
     def _stable(self, pair: int) -> bool:
         """Whether merging the characters of two pieces (or of one at the start of a word) gives them back."""
         before, piece = divmod(pair, len(self.texts))
         expected = [self.names[piece]] if before == len(self.texts) else [self.names[before], self.names[piece]]
         parts = list("".join(expected))
+        border = len(expected[0]) if len(expected) > 1 else 0  # parts of the first piece
         while len(parts) > 1:
             best, at = None, 0
             for k in range(len(parts) - 1):
@@ -117,6 +120,9 @@ class PieceModel:
                     best, at = known[1], k
             if best is None:
                 break
+            if at + 1 == border:
+                return False
+            border -= at < border
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts == expected
 
@@ -141,10 +147,14 @@ class PieceModel:
         for size in range(1, reach + 1):
             power = power * _BASE
             value = hashes[size:] - hashes[:-size] * power
-            at = self.first[(value >> np.uint64(64 - INDEX_BITS)).astype(np.int64)]
+            value = value.ravel()
+            high = (value >> np.uint64(64 - INDEX_BITS)).astype(np.int64)
+            near = np.flatnonzero(self.taken[high])
+            at, value = self.first[high[near]], value[near]
             for _ in range(self.depth):
                 hit = self.hashes[at] == value
-                found[size:, size - 1][hit] = self.ids[at[hit]]
+                end, word = np.divmod(near[hit], len(words))
+                found[end + size, size - 1, word] = self.ids[at[hit]]
                 at = at + 1
         found[1:, 0][found[1:, 0] == _START] = _UNKNOWN
         last = np.full((length + 1, len(words)), _START, np.int64)
@@ -158,21 +168,35 @@ class PieceModel:
             score[known] = np.where(self._are_stable(last[end - sizes[known[0]], known[1]], pieces), self.scores[pieces], -np.inf)
             best = score.argmax(axis=0)
             last[end], taken[end] = piece[best, columns], sizes[best]
-        for word, ends, steps in zip(words, last.T.tolist(), taken.T.tolist()):
-            ids, end = [], length
-            while end:
-                if ends[end] == _UNKNOWN:
-                    ids.extend(self.byte_ids[b] for b in reversed(word[end - 1].encode("utf-8", "replace")))
-                else:
-                    ids.append(ends[end])
-                end -= steps[end]
-            self.words[word] = np.array(ids[::-1], np.int32).tobytes()
+        path, end = [], np.full(len(words), length)
+        while end.any():
+            path.append(last[end, columns])
+            end = end - taken[end, columns]
+        path = np.stack(path[::-1], 1)
+        used = path != _START
+        ids, stops = path[used].astype(np.int32).tobytes(), (4 * np.cumsum(used.sum(axis=1))).tolist()
+        self.words.update(zip(words, [ids[start:stop] for start, stop in zip([0, *stops], stops)]))
+        for k in np.flatnonzero((path == _UNKNOWN).any(axis=1)).tolist():
+            self.words[words[k]] = self._with_bytes(words[k], last[:, k].tolist(), taken[:, k].tolist())
+
+    def _with_bytes(self, word: str, ends: list[int], steps: list[int]) -> bytes:
+        """Ids of a word in which some characters become bytes."""
+        ids, end = [], len(word)
+        while end:
+            if ends[end] == _UNKNOWN:
+                ids.extend(self.byte_ids[b] for b in reversed(word[end - 1].encode("utf-8", "replace")))
+            else:
+                ids.append(ends[end])
+            end -= steps[end]
+        return np.array(ids[::-1], np.int32).tobytes()
 
     def _learn(self, words: set[str]) -> None:
         new = words - self.words.keys()
         if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words.clear()
-            new = words
+            self.older_words, self.words, new = self.words, {}, words
+        known = new & self.older_words.keys()
+        self.words.update((word, self.older_words[word]) for word in known)
+        new = new - known
         by_length = defaultdict(list)
         for word in new:
             by_length[len(word)].append(word)
@@ -196,6 +220,16 @@ class PieceModel:
         return done
 
 
+_LAST_MODEL: list[PieceModel] = []
+
+
+def _shared_model(pieces: dict[str, tuple[int, float]], byte_ids: list[int], texts: list[bytes]) -> PieceModel:
+    """The model that this process used last, with all it remembers, if it is the same one."""
+    if not (_LAST_MODEL and (_LAST_MODEL[0].pieces, _LAST_MODEL[0].byte_ids, _LAST_MODEL[0].texts) == (pieces, byte_ids, texts)):
+        _LAST_MODEL[:] = [PieceModel(pieces, byte_ids, texts)]
+    return _LAST_MODEL[0]
+
+
 def encoded(model: PieceModel, text: Column) -> Column:
     """Piece ids of a text column as ``array<int>``; empty for missing and empty texts."""
     @F.arrow_udf("array<int>")
