@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Distinct words that a worker remembers before it forgets those not met since it last did, and the logarithm of
 #: its places for pairs, where a later pair may push out an earlier one.
-REMEMBERED_WORDS, PAIR_BITS = 200_000, 21
+REMEMBERED_WORDS, PAIR_BITS = 100_000, 21
 #: Leading bits of a hash by which its place among the sorted hashes is looked up.
 INDEX_BITS = 19
 #: Characters of text, and of equal-length words, that are worked on at once.
@@ -73,6 +73,7 @@ class PieceModel:
         self.hashes = np.append(self.hashes, np.zeros(self.depth, np.uint64))
         self.scores = np.zeros(len(texts))
         self.names = {}
+        self.piece_scores = {piece: score for piece, (_, score) in pieces.items()}
         for piece, (i, score) in pieces.items():
             self.scores[i], self.names[i] = score, piece
         spans_words = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
@@ -112,18 +113,19 @@ class PieceModel:
         expected = [self.names[piece]] if before == len(self.texts) else [self.names[before], self.names[piece]]
         parts = list("".join(expected))
         border = len(expected[0]) if len(expected) > 1 else 0  # parts of the first piece
-        while len(parts) > 1:
-            best, at = None, 0
-            for k in range(len(parts) - 1):
-                known = self.pieces.get(parts[k] + parts[k + 1])
-                if known and (best is None or known[1] > best):
-                    best, at = known[1], k
-            if best is None:
-                break
+        score = lambda k: self.piece_scores.get(parts[k] + parts[k + 1], -np.inf)
+        scores = [score(k) for k in range(len(parts) - 1)]
+        while scores and (best := max(scores)) > -np.inf:
+            at = scores.index(best)
             if at + 1 == border:
                 return False
             border -= at < border
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(at - 1)
+            if at < len(scores):
+                scores[at] = score(at)
         return parts == expected
 
     def _are_stable(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ All texts are made up for the tests, credentials and personal data included.
 from __future__ import annotations
 
 import os
+import pickle
 import random
 import re
 from collections import Counter
@@ -274,6 +275,15 @@ def test_similar_texts_equal_brute_force(spark, width, percent):
     assert got[900] == (0, 900) and got[901] == (0, 901)
 
 
+def test_piece_model_remembers_words_from_task_to_task():
+    model = PieceModel.load(queries.piece_model_path())
+    sent = pickle.dumps(model)
+    first = pickle.loads(sent)
+    ids = first.encode(["some words, \U0001f600 too"])[0].tolist()
+    again = pickle.loads(sent)
+    assert again is first and again.words and ids == model.encode(["some words, \U0001f600 too"])[0].tolist()
+
+
 def test_texts_chained_by_quotes_are_taken_apart(spark, monkeypatch):
     monkeypatch.setattr(similar_texts_module, "EASY_COMPARISONS", 0)
     passages = [prose(40, 1000 + k) for k in range(61)]
