@@ -98,6 +98,15 @@ def test_nearest_equals_brute_force_when_all_sites_are_far(spark, monkeypatch, l
     _nearest_matches(spark, origins, block(400, 0, 0) + [(170.0, 60.0), (90.0, -89.0)], slack)
 
 
+def test_near_search_deals_out_crowded_blocks(spark, monkeypatch):
+    """A town with more sites than are kept together: parts are searched apart, and each origin gets the best of them."""
+    monkeypatch.setattr(nearest, "_BLOCK_SITES", 100)
+    monkeypatch.setattr(nearest, "_far", None)  # everything is settled nearby
+    rnd = random.Random(8)
+    place = lambda: (round(rnd.uniform(10, 10.1), 5), round(rnd.uniform(50, 50.1), 5))
+    _nearest_matches(spark, [place() for _ in range(150)], [place() for _ in range(1000)])
+
+
 def test_far_search_visits_few_cubes(spark, monkeypatch):
     """The rows that a level keeps grow with the origins, not with the sites behind the nearest ones."""
     sizes = []
