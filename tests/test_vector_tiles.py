@@ -8,6 +8,7 @@ import struct
 from pyspark.sql import functions as F
 
 from covergrid.functions.geometry import rings_type
+from covergrid.operators import vector_tiles
 from covergrid.operators.vector_tiles import cut_to_map_tiles, pack_map_tiles
 from covergrid.plans import jobs
 
@@ -104,6 +105,19 @@ def test_shapes_land_only_where_they_are(spark):
     assert {(0, 4096), (4352, 4096), (0, -256)} <= set(shell) and turn(found["b"][1][0]) == turn(shell)
 
 
+def test_only_polygons_across_an_edge_are_cut(spark, monkeypatch):
+    """One wholly inside its map tile keeps its points, and its own area, less the hole, decides whether it shows."""
+    for name, kind in (("clip_ring", "array<array<double>>"), ("overlap_area", "double")):
+        monkeypatch.setattr(vector_tiles, name, lambda *_, kind=kind: F.raise_error(F.lit("needless cut")).cast(kind))
+    unit = 360 / 2 ** 10 / 4096
+    box = lambda a, b: [[a * unit, a * unit], [b * unit, a * unit], [b * unit, b * unit], [a * unit, b * unit], [a * unit, a * unit]]
+    df = spark.createDataFrame([("shown", [box(100, 200), box(110, 120)]), ("tiny", [box(100, 100.9)]), ("frame", [box(100, 102), box(100.1, 101.9)])],
+                               f"name string, rings {rings_type()}")
+    row, = cut_to_map_tiles(df, [10]).collect()
+    assert row.name == "shown" and [len(ring) for ring in row.rings] == [5, 5]
+    assert [abs(turn([tuple(p) for p in ring[:-1]])) for ring in row.rings] == [100 ** 2, 10 ** 2]
+
+
 def test_tileset_holds_every_tile_of_every_zoom(spark, sf_tiny):
     rows = jobs.vector_tileset_build(spark, sf_tiny).collect()
     assert len({(r.z, r.x, r.y) for r in rows}) == len(rows) and {r.z for r in rows} == set(range(10, 15))
