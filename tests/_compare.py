@@ -37,7 +37,8 @@ def norm(v):
 
 def _key(row):
     """Order of rows: values that must agree exactly come before floats, which may differ in their last digits."""
-    return ([(v is None, str(v)) for v in row if not isinstance(v, float)], [round(v, 3) for v in row if isinstance(v, float)])
+    floats = [v for v in row if isinstance(v, float)]
+    return ([(v is None, str(v)) for v in row if not isinstance(v, float)], [round(v, 3) for v in floats], floats)
 
 
 def same_value(a, b) -> bool:
